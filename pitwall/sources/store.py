@@ -102,16 +102,23 @@ class TableStore:
             return self.read(name)
         return self.write(build(), name, partition_by)
 
-    def model(self, name: str, fit: Callable[[], object], loader) -> object:
-        """Return a stored model, or fit, save and commit a new one.
+    def has_model(self, name: str) -> bool:
+        return path_exists(self.spark, f"{self.path(name)}/{_MODEL_MARKER}")
+
+    def load_model(self, name: str, loader):
+        """Load a stored model; ``loader`` is its model class."""
+        return loader.load(self.path(name))
 
-        ``loader`` is the model class (or anything with ``load(path)``).
-        """
+    def save_model(self, model, name: str):
+        """Save ``model`` (replacing earlier output), then mark it committed."""
         path = self.path(name)
-        if not self.rebuilt and path_exists(self.spark, f"{path}/{_MODEL_MARKER}"):
-            return loader.load(path)
-        model = fit()
         model.write().overwrite().save(path)
         write_marker(self.spark, f"{path}/{_MODEL_MARKER}")
         self.rebuilt = True
         return model
+
+    def model(self, name: str, fit: Callable[[], object], loader) -> object:
+        """Return a stored model, or fit, save and commit a new one."""
+        if not self.rebuilt and self.has_model(name):
+            return self.load_model(name, loader)
+        return self.save_model(fit(), name)

@@ -137,6 +137,15 @@ class RacingTables:
             self._memo[key] = build()
         return self._memo[key]
 
+    @property
+    def store(self):
+        """Stored tables and models of this archive, below ``spark.checkpoint.dir``."""
+        from pitwall.sources.store import TableStore
+
+        if "_store" not in self._memo:
+            self._memo["_store"] = TableStore.under_checkpoint_dir(self.spark, "pitwall", self.fingerprint)
+        return self._memo["_store"]
+
     @property
     def fingerprint(self) -> str:
         """Short stable id of the source folder, used to name stored outputs."""
