@@ -18,10 +18,12 @@ _MODEL_MARKER = "_COMMITTED"
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for stored outputs.
 
-    Raises when the setting is missing: stored outputs must live on storage
-    that every executor and a restarted driver can reach.
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder) when set;
+    otherwise a folder below the SQL warehouse, which is shared storage on a
+    cluster. Stored outputs must live where every executor and a restarted
+    driver can reach them.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -34,6 +36,9 @@ def work_root(spark: SparkSession) -> str:
         # setCheckpointDir adds a per-application sub-folder; keep outputs
         # beside it so a restarted application finds them again.
         return current.rstrip("/").rsplit("/", 1)[0]
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    if warehouse:
+        return warehouse.rstrip("/") + "/pitwall-store"
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a shared folder for stored outputs"
     )
@@ -51,6 +56,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly below ``path`` (empty when it is absent)."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs_path(spark, path)
     stream = fs.create(hpath, True)
