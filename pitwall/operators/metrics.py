@@ -94,6 +94,8 @@ def _score_blocks(counts: DataFrame, score: str, blocks: int, weight: str | None
     probs = [i / blocks for i in range(1, blocks)]
     cuts = counts.approxQuantile(score, probs, 1.0 / (4 * blocks)) if probs else []
     splits = [float("-inf")] + sorted(set(c for c in cuts if c is not None)) + [float("inf")]
+    if len(splits) < 3:
+        return counts.withColumn("_block", F.lit(0))
     bucketizer = Bucketizer(splits=splits, inputCol="_score_d", outputCol="_block_d")
     staged = counts.withColumn("_score_d", F.col(score).cast("double"))
     return bucketizer.transform(staged).withColumn("_block", F.col("_block_d").cast("int")).drop(
