@@ -31,8 +31,7 @@ def distinct_laps(tables: RacingTables) -> DataFrame:
     return tables.memo("distinct_laps", build)
 
 
-@racing_job
-def lap_times_clean(tables: RacingTables) -> DataFrame:
+def clean_lap_rows(tables: RacingTables) -> DataFrame:
     """One row per lap; missing milliseconds read from the lap time text."""
     laps = distinct_laps(tables)
     stored = F.col("milliseconds")
@@ -45,7 +44,14 @@ def lap_times_clean(tables: RacingTables) -> DataFrame:
 
 
 def clean_laps(tables: RacingTables) -> DataFrame:
-    return tables.memo("clean_laps", lambda: lap_times_clean(tables))
+    return tables.memo("clean_laps", lambda: clean_lap_rows(tables))
+
+
+@racing_job
+def lap_times_clean(tables: RacingTables) -> DataFrame:
+    """De-duplicated laps with filled milliseconds, written to the cleaned
+    lap table (replacing earlier output) and read back."""
+    return tables.store.write(clean_lap_rows(tables), "lap_times_clean")
 
 
 @racing_job
@@ -117,10 +123,14 @@ def lap_checks(tables: RacingTables) -> DataFrame:
 @racing_job
 def lap_times_validation(tables: RacingTables) -> DataFrame:
     """Failed checks per stored lap key: repeat, no result, beyond the car's
-    laps, or no readable time."""
-    return lap_checks(tables).select(
+    laps, or no readable time. Writes passing laps, once each, to a clean
+    lap table and failing keys with their reasons to a quarantine table."""
+    store = tables.store
+    store.write(valid_laps(tables), "lap_times_valid")
+    quarantine = lap_checks(tables).select(
         *LAP_KEY, F.explode("reasons").alias("reason"), F.col("rows").cast("bigint")
     )
+    return store.write(quarantine, "lap_times_quarantine")
 
 
 def valid_laps(tables: RacingTables) -> DataFrame:
@@ -271,3 +281,47 @@ SELECT r.circuitId, count(DISTINCT t.raceId) AS races, count(*) AS cars, avg(t.n
        CAST(max(t.n) AS BIGINT) AS max_stops
 FROM t JOIN races r ON r.raceId = t.raceId GROUP BY r.circuitId
 """
+
+
+@racing_job
+def pit_lap_cost(tables: RacingTables) -> DataFrame:
+    """Per race: how much slower a lap with a pit stop is than the same
+    cars' other timed laps. Compares, over cars that stopped, the mean time
+    of their stop laps with the mean of their remaining laps."""
+    laps = clean_laps(tables).where(F.col("milliseconds").isNotNull())
+    stop_laps = distinct_stops(tables).select("raceId", "driverId", "lap").distinct().withColumn(
+        "_stop_lap", F.lit(True)
+    )
+    cars = stop_laps.select("raceId", "driverId").distinct()
+    tagged = laps.join(cars, ["raceId", "driverId"], "left_semi").join(
+        stop_laps, ["raceId", "driverId", "lap"], "left"
+    )
+    is_stop = F.coalesce(F.col("_stop_lap"), F.lit(False))
+    return (
+        tagged.groupBy("raceId")
+        .agg(
+            F.count_distinct("driverId").alias("cars"),
+            F.count_if(is_stop).alias("stop_laps"),
+            F.avg(F.when(is_stop, F.col("milliseconds"))).alias("stop_lap_mean_ms"),
+            F.avg(F.when(~is_stop, F.col("milliseconds"))).alias("other_lap_mean_ms"),
+        )
+        .withColumn("cost_ms", F.col("stop_lap_mean_ms") - F.col("other_lap_mean_ms"))
+    )
+
+
+PIT_LAP_COST_SQL = f"""WITH {CLEAN_LAPS_CTE.strip()},
+stop_laps AS (SELECT DISTINCT raceId, driverId, lap FROM pit_stops),
+cars AS (SELECT DISTINCT raceId, driverId FROM pit_stops),
+tagged AS (
+    SELECT c.raceId, c.driverId, c.milliseconds, s.lap IS NOT NULL AS is_stop
+    FROM clean_laps c
+    JOIN cars k ON k.raceId = c.raceId AND k.driverId = c.driverId
+    LEFT JOIN stop_laps s ON s.raceId = c.raceId AND s.driverId = c.driverId AND s.lap = c.lap
+    WHERE c.milliseconds IS NOT NULL
+)
+SELECT raceId, count(DISTINCT driverId) AS cars, count(*) FILTER (WHERE is_stop) AS stop_laps,
+       avg(milliseconds) FILTER (WHERE is_stop) AS stop_lap_mean_ms,
+       avg(milliseconds) FILTER (WHERE NOT is_stop) AS other_lap_mean_ms,
+       avg(milliseconds) FILTER (WHERE is_stop) - avg(milliseconds) FILTER (WHERE NOT is_stop) AS cost_ms
+FROM tagged GROUP BY raceId
+"""

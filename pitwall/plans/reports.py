@@ -317,9 +317,14 @@ def result_checks(tables: RacingTables) -> DataFrame:
 @racing_job
 def results_validation(tables: RacingTables) -> DataFrame:
     """Failed checks per stored resultId: repeat, unknown race, driver or code,
-    or unreadable milliseconds."""
+    or unreadable milliseconds. Writes results that pass every check but
+    ``repeat``, once each, to a clean results table and failing ids with
+    their reasons to a quarantine table."""
+    store = tables.store
+    store.write(clean_results_table(tables), "results_clean")
     checks = result_checks(tables)
-    return checks.select("resultId", F.explode("reasons").alias("reason"), F.col("rows").cast("bigint"))
+    quarantine = checks.select("resultId", F.explode("reasons").alias("reason"), F.col("rows").cast("bigint"))
+    return store.write(quarantine, "results_quarantine")
 
 
 def clean_results_table(tables: RacingTables) -> DataFrame:
