@@ -83,16 +83,19 @@ def circuit_finish_rates(tables: RacingTables) -> DataFrame:
 @racing_job
 def nationality_finish_rates(tables: RacingTables) -> DataFrame:
     """Per nationality as stored (missing as ``unknown``): drivers, results, finishes, share."""
-    rows = driver_entries(tables).join(
-        tables.drivers.select("driverId", "nationality"), "driverId", "left"
+    # One row per driver before the join, so a driver with a large share of
+    # all results adds one row to the join, not all of them.
+    per_driver = driver_entries(tables).groupBy("driverId").agg(
+        F.count(F.lit(1)).alias("_results"), F.sum("label").alias("_finishes")
     )
+    rows = per_driver.join(tables.drivers.select("driverId", "nationality"), "driverId", "left")
     return (
         rows.withColumn("nationality", F.coalesce("nationality", F.lit(UNKNOWN_NATIONALITY)))
         .groupBy("nationality")
         .agg(
-            F.count_distinct("driverId").alias("drivers"),
-            F.count(F.lit(1)).alias("results"),
-            F.sum("label").cast("bigint").alias("finishes"),
+            F.count(F.lit(1)).alias("drivers"),
+            F.sum("_results").cast("bigint").alias("results"),
+            F.sum("_finishes").cast("bigint").alias("finishes"),
         )
         .withColumn("finish_share", _share("finishes", "results"))
     )
