@@ -148,3 +148,12 @@ def test_vocabulary_cap_and_binary_order(spark):
     ]
     with pytest.raises(VocabularyTooLarge):
         vocabulary(df, "n", max_size=3)
+
+
+def test_plans_run_no_python_udfs(spark, sf001):
+    from pitwall.plans import entries, features, laps, reports
+
+    for job in (features.finish_features, features.pit_features, features.race_candidates,
+                laps.lap_time_summary, reports.results_validation, entries.running_finishes):
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert "PythonUDF" not in plan and "EvalPython" not in plan
