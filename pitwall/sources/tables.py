@@ -11,7 +11,9 @@ several places builds one plan for them.
 from __future__ import annotations
 
 import hashlib
+import os
 from collections.abc import Callable
+from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -104,6 +106,22 @@ def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return df
 
 
+@lru_cache(maxsize=1)
+def code_fingerprint() -> str:
+    """Short hash of the library's source, so stored outputs of an older
+    version of the code are never mistaken for current ones."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    digest = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                path = os.path.join(folder, name)
+                digest.update(os.path.relpath(path, root).encode())
+                with open(path, "rb") as handle:
+                    digest.update(handle.read())
+    return digest.hexdigest()[:12]
+
+
 class RacingTables:
     """The nine racing tables of one archive folder, read lazily.
 
@@ -148,8 +166,10 @@ class RacingTables:
 
     @property
     def fingerprint(self) -> str:
-        """Short stable id of the source folder, used to name stored outputs."""
-        return hashlib.sha1(f"{self.root}|{self.fmt}".encode()).hexdigest()[:12]
+        """Short stable id of the source folder and the library version,
+        used to name stored outputs."""
+        key = f"{self.root}|{self.fmt}|{code_fingerprint()}"
+        return hashlib.sha1(key.encode()).hexdigest()[:12]
 
 
 def as_tables(spark_or_tables: SparkSession | RacingTables, data_dir: str | None) -> RacingTables:
