@@ -23,6 +23,32 @@ class VocabularyTooLarge(ValueError):
     """A column has more distinct values than its cap allows."""
 
 
+def ordered_index(df: DataFrame, group: str, order: Sequence[Column], out: str = "index") -> DataFrame:
+    """Add ``out``: the 0-based position of each row inside its ``group`` in
+    ``order`` (which, with ``group``, must identify rows uniquely).
+
+    No group is gathered into one task: rows are range-partitioned on
+    ``(group, *order)`` and numbered inside each partition; each partition's
+    start comes from the row counts of the partitions before it (a table
+    with one row per partition), and each group's start from its smallest
+    position.
+    """
+    keys = [F.col(group), *order]
+    ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    # monotonically_increasing_id is (partition id << 33) + row position.
+    numbered = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
+        "_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    )
+    sizes = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    placed = numbered.join(F.broadcast(starts), "_pid").withColumn("_global", F.col("_start") + F.col("_pos"))
+    firsts = placed.groupBy(group).agg(F.min("_global").alias("_first"))
+    return placed.join(firsts, group).withColumn(out, (F.col("_global") - F.col("_first")).cast("int")).drop(
+        "_pid", "_pos", "_start", "_global", "_first"
+    )
+
+
 def category_index(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows ``(column, value, frequency, index)``: every value of each column
     as text, indexed from 0 by falling frequency, ties by value (binary order)."""
@@ -37,8 +63,8 @@ def category_index(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
     )
     freq = pairs.groupBy("column", "value").agg(F.count(F.lit(1)).alias("frequency"))
-    rank = Window.partitionBy("column").orderBy(F.desc("frequency"), F.asc("value"))
-    return freq.withColumn("index", (F.row_number().over(rank) - 1).cast("int"))
+    ranked = ordered_index(freq, "column", [F.desc("frequency"), F.asc("value")])
+    return ranked.select("column", "value", "frequency", "index")
 
 
 def vocabulary(df: DataFrame, column: str, max_size: int = DEFAULT_MAX_VOCABULARY) -> DataFrame:

@@ -325,3 +325,45 @@ SELECT raceId, count(DISTINCT driverId) AS cars, count(*) FILTER (WHERE is_stop)
        avg(milliseconds) FILTER (WHERE is_stop) - avg(milliseconds) FILTER (WHERE NOT is_stop) AS cost_ms
 FROM tagged GROUP BY raceId
 """
+
+
+@racing_job
+def lap_pace_by_stint(tables: RacingTables) -> DataFrame:
+    """Per car and stint (the laps between two pit stops): first and last
+    lap, laps, timed laps and mean lap time. A stop made on lap L ends the
+    stint that holds lap L; stint numbers start at 1."""
+    laps = clean_laps(tables).select("raceId", "driverId", "lap", "milliseconds", F.lit(0).alias("_stop"))
+    stops = distinct_stops(tables).select(
+        "raceId", "driverId", "lap", F.lit(None).cast("bigint").alias("milliseconds"), F.lit(1).alias("_stop")
+    ).distinct()
+    # Laps and stops of one car in lap order, a stop after the lap it is made
+    # on; the stint of a lap is 1 plus the stops seen before it. One car's
+    # laps form the window, a group no larger than a race distance.
+    car = Window.partitionBy("raceId", "driverId").orderBy("lap", "_stop").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    events = laps.unionByName(stops).withColumn("stint", (F.sum("_stop").over(car) + 1).cast("int"))
+    return (
+        events.where(F.col("_stop") == 0)
+        .groupBy("raceId", "driverId", "stint")
+        .agg(
+            F.min("lap").alias("first_lap"),
+            F.max("lap").alias("last_lap"),
+            F.count(F.lit(1)).alias("laps"),
+            F.count("milliseconds").alias("timed_laps"),
+            F.avg("milliseconds").alias("mean_ms"),
+        )
+    )
+
+
+LAP_PACE_BY_STINT_SQL = f"""WITH {CLEAN_LAPS_CTE.strip()},
+stop_laps AS (SELECT DISTINCT raceId, driverId, lap FROM pit_stops),
+staged AS (
+    SELECT c.*, CAST(1 + (SELECT count(*) FROM stop_laps s
+                          WHERE s.raceId = c.raceId AND s.driverId = c.driverId AND s.lap < c.lap) AS INTEGER) AS stint
+    FROM clean_laps c
+)
+SELECT raceId, driverId, stint, min(lap) AS first_lap, max(lap) AS last_lap, count(*) AS laps,
+       count(milliseconds) AS timed_laps, avg(milliseconds) AS mean_ms
+FROM staged GROUP BY raceId, driverId, stint
+"""

@@ -491,3 +491,52 @@ UNION ALL SELECT resultId, 'unknown_status', n FROM per WHERE statusId NOT IN (S
 UNION ALL SELECT resultId, 'bad_milliseconds', n FROM per
     WHERE ms IS NOT NULL AND ms <> 'NA' AND NOT regexp_full_match(ms, '[0-9]+')
 """
+
+
+@racing_job
+def teammate_battles(tables: RacingTables) -> DataFrame:
+    """Per driver and season: races with a team-mate, team-mates faced and
+    team-mates beaten on finishing order, and the share beaten.
+
+    A driver's best car counts when they held two in one race. Team-mates are
+    ranked inside each (race, team), a group no larger than a team's entry,
+    so no pairs are formed.
+    """
+    best = driver_entries(tables).groupBy("raceId", "year", "constructorId", "driverId").agg(
+        F.min("positionOrder").alias("_best")
+    )
+    team = Window.partitionBy("raceId", "constructorId")
+    ranked = best.withColumn("_cars", F.count(F.lit(1)).over(team)).withColumn(
+        "_place", F.row_number().over(team.orderBy("_best", "driverId"))
+    )
+    rows = ranked.where(F.col("_cars") > 1).withColumn("_beaten", F.col("_cars") - F.col("_place"))
+    return (
+        rows.groupBy("driverId", "year")
+        .agg(
+            F.count(F.lit(1)).alias("races"),
+            F.sum(F.col("_cars") - 1).cast("bigint").alias("teammates_faced"),
+            F.sum("_beaten").cast("bigint").alias("teammates_beaten"),
+        )
+        .withColumn("beaten_share", _share("teammates_beaten", "teammates_faced"))
+    )
+
+
+TEAMMATE_BATTLES_SQL = with_entries(
+    """
+SELECT driverId, year, count(*) AS races, CAST(sum(cars - 1) AS BIGINT) AS teammates_faced,
+       CAST(sum(cars - place) AS BIGINT) AS teammates_beaten,
+       CAST(sum(cars - place) AS DOUBLE) / sum(cars - 1) AS beaten_share
+FROM (
+    SELECT *, count(*) OVER (PARTITION BY raceId, constructorId) AS cars,
+           row_number() OVER (PARTITION BY raceId, constructorId ORDER BY best, driverId) AS place
+    FROM (
+        SELECT e.raceId, e.year, r.constructorId, e.driverId, min(r.positionOrder) AS best
+        FROM driver_entries e JOIN (SELECT DISTINCT resultId, constructorId, positionOrder FROM race_results) r
+             ON r.resultId = e.resultId
+        GROUP BY e.raceId, e.year, r.constructorId, e.driverId
+    )
+)
+WHERE cars > 1
+GROUP BY driverId, year
+"""
+)

@@ -95,15 +95,35 @@ def read_table(
     return conform(raw, schema, name)
 
 
-def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
-
-    The count is one cheap job over a small table. Larger inputs are returned
-    unchanged, so the join falls back to a shuffle join chosen by Spark.
+def stored_bytes(spark: SparkSession, df: DataFrame) -> int | None:
+    """Total size of the files behind ``df``, from file metadata only; None
+    when ``df`` is not a plain file scan."""
+    files = df.inputFiles()
+    if not files:
+        return None
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for name in files:
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
+
+
+def checked_broadcast(df: DataFrame, max_rows: int, max_bytes: int = 8 << 20) -> DataFrame:
+    """Broadcast ``df`` only when its size is proven to be within bounds.
+
+    A file-backed table is measured by its stored bytes (file metadata, no
+    Spark job); anything else by counting at most ``max_rows + 1`` rows.
+    Larger inputs are returned unchanged, so the join falls back to a
+    shuffle join chosen by Spark.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    size = stored_bytes(df.sparkSession, df)
+    if size is not None:
+        small = size <= max_bytes
+    else:
+        small = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if small else df
 
 
 @lru_cache(maxsize=1)

@@ -157,3 +157,17 @@ def test_plans_run_no_python_udfs(spark, sf001):
                 laps.lap_time_summary, reports.results_validation, entries.running_finishes):
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in plan and "EvalPython" not in plan
+
+
+def test_ordered_index_matches_a_full_sort(spark):
+    from pitwall.operators.encoding import ordered_index
+
+    # A skewed group ("a" holds four fifths of the rows) spread over many partitions.
+    rows = [("a" if i % 5 else "b", i % 97, f"v{i:05d}") for i in range(20000)]
+    df = spark.createDataFrame(rows, "g string, f int, v string").repartition(13)
+    got = {(r["g"], r["v"]): r["index"] for r in ordered_index(df, "g", [F.desc("f"), F.asc("v")]).collect()}
+    expected = {}
+    for g in "ab":
+        ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))
+        expected.update({(g, r[2]): i for i, r in enumerate(ordered)})
+    assert got == expected
