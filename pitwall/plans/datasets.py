@@ -225,8 +225,13 @@ def category_vocabulary(tables: RacingTables, max_size: int = DEFAULT_MAX_VOCABU
     return vocabulary(_pit_features(tables, False), "nationality", max_size)
 
 
+# Race indicators grow with the archive; past this many distinct values a
+# column-per-value table stops being useful and the job refuses to build it.
+MAX_INDICATOR_VALUES = 10_000
+
+
 @racing_job
-def pit_indicator_columns(tables: RacingTables, max_size: int = DEFAULT_MAX_VOCABULARY) -> DataFrame:
+def pit_indicator_columns(tables: RacingTables, max_size: int = MAX_INDICATOR_VALUES) -> DataFrame:
     """Pit rows with one 0/1 column per distinct nationality, race, circuit
     and stop count (each vocabulary refused above ``max_size``)."""
     return indicator_columns(_pit_features(tables, False), PIT_INDICATOR_COLUMNS, max_size)
