@@ -10,11 +10,14 @@ for old races. Merging a batch:
 2. finds the drivers the new rows touch;
 3. recomputes ``acc_finished`` for those drivers only, later races included,
    with the same skew-safe blocked running sum as the batch job;
-4. writes the merged table as the version of that batch, committed by
-   Spark's ``_SUCCESS`` marker.
-
-A batch whose version is committed is never applied again, so a restart
-resumes at the first uncommitted batch, and replaying rows changes nothing.
+4. rewrites only the driver buckets (a hash of driverId) those drivers
+   fall in, as the version of that batch, committed by Spark's ``_SUCCESS``
+   marker. Untouched buckets stay where an earlier batch wrote them.
+
+The table as of a batch is, per bucket, the copy written by the latest
+committed batch. A batch whose version is committed is never applied again,
+so a restart resumes at the first uncommitted batch, and replaying rows
+changes nothing.
 """
 
 from __future__ import annotations
@@ -31,16 +34,28 @@ from pitwall.sources.store import list_children, path_exists
 STATE_COLUMNS = ["driverId", "raceId", "resultId", "label", "date", "acc_finished"]
 OUTPUT_COLUMNS = ["driverId", "raceId", "resultId", "label", "acc_finished"]
 _STATE_SCHEMA = "driverId bigint, raceId bigint, resultId bigint, label int, date date, acc_finished bigint"
+DEFAULT_BUCKETS = 64
 
 
 class EntryState:
-    """Versioned stored table of labelled results with running finishes."""
-
-    def __init__(self, spark: SparkSession, root: str, races: DataFrame, status_codes: DataFrame):
+    """Bucketed, versioned stored table of labelled results with running finishes."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        races: DataFrame,
+        status_codes: DataFrame,
+        buckets: int = DEFAULT_BUCKETS,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.races = races.select("raceId", "date")
         self.status = F.broadcast(status_codes.select("statusId", "status"))
+        self.buckets = buckets
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64("driverId"), F.lit(self.buckets)).cast("int")
 
     def _version_path(self, batch_id: int) -> str:
         return f"{self.root}/batch={batch_id}"
@@ -52,18 +67,28 @@ class EntryState:
                 ids.append(int(name.split("=", 1)[1]))
         return sorted(ids)
 
-    def current(self, before: int | None = None) -> DataFrame:
-        """The latest committed version (below ``before`` when given)."""
-        ids = [i for i in self.committed() if before is None or i < before]
-        if not ids:
+    def _bucket_paths(self, upto: int | None = None, before: int | None = None) -> list[str]:
+        latest: dict[str, str] = {}
+        for batch_id in self.committed():
+            if (upto is not None and batch_id > upto) or (before is not None and batch_id >= before):
+                continue
+            for name in list_children(self.spark, self._version_path(batch_id)):
+                if name.startswith("bucket="):
+                    latest[name] = f"{self._version_path(batch_id)}/{name}"
+        return list(latest.values())
+
+    def current(self, upto: int | None = None, before: int | None = None) -> DataFrame:
+        """The table as of the latest committed batch (bounded by ``upto`` or ``before``)."""
+        paths = self._bucket_paths(upto=upto, before=before)
+        if not paths:
             return self.spark.createDataFrame([], _STATE_SCHEMA)
-        return self.spark.read.parquet(self._version_path(ids[-1]))
+        return self.spark.read.schema(_STATE_SCHEMA).parquet(*paths)
 
     def apply(self, batch_id: int, batch: DataFrame) -> DataFrame:
         """Merge one batch of raw result rows; a committed batch is skipped."""
         if batch_id in self.committed():
-            return self.spark.read.parquet(self._version_path(batch_id))
-        previous = self.current(before=batch_id)
+            return self.current(upto=batch_id)
+        previous = self.current(before=batch_id).withColumn("bucket", self._bucket())
         fresh = (
             batch.select("resultId", "raceId", "driverId", "statusId")
             .dropDuplicates(["resultId"])
@@ -75,17 +100,21 @@ class EntryState:
                 F.coalesce(F.col("status") == F.lit(FINISHED_STATUS), F.lit(False)).cast("int").alias("label"),
                 "date",
             )
+            .withColumn("bucket", self._bucket())
         )
         touched = fresh.select("driverId").distinct()
-        kept = previous.join(touched, "driverId", "left_anti")
-        history = previous.join(touched, "driverId", "left_semi").drop("acc_finished").unionByName(fresh)
+        # At most ``buckets`` rows: a bounded broadcast.
+        touched_buckets = F.broadcast(fresh.select("bucket").distinct())
+        rewritten = previous.join(touched_buckets, "bucket", "left_semi")
+        kept = rewritten.join(touched, "driverId", "left_anti")
+        history = rewritten.join(touched, "driverId", "left_semi").drop("acc_finished").unionByName(fresh)
         recomputed = blocked_running_sum(
             history.withColumn("_block", F.col("date")),
             ["driverId"], "_block", "raceId", "label", "acc_finished", inclusive=False,
         ).drop("_block")
-        merged = kept.select(*STATE_COLUMNS).unionByName(recomputed.select(*STATE_COLUMNS))
-        merged.write.mode("overwrite").parquet(self._version_path(batch_id))
-        return self.spark.read.parquet(self._version_path(batch_id))
+        merged = kept.select(*STATE_COLUMNS, "bucket").unionByName(recomputed.select(*STATE_COLUMNS, "bucket"))
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(self._version_path(batch_id))
+        return self.current(upto=batch_id)
 
 
 def merge_result_batches(

@@ -117,3 +117,22 @@ def test_incremental_merge_resumes_and_ignores_replays(spark, odd):
     merge_result_batches(spark, root, tables.races, tables.status_codes, parts[:2])
     final = merge_result_batches(spark, root, tables.races, tables.status_codes, parts + [(3, parts[0][1])])
     assert rows_of(final) == rows_of(entries.running_finishes(spark, odd))
+
+
+def test_narrow_batch_rewrites_only_touched_buckets(spark, odd):
+    from pitwall.plans.incremental import EntryState
+    from pitwall.sources.store import list_children
+
+    tables = RacingTables(spark, odd)
+    results = tables.race_results
+    one_race = results.agg(F.min("raceId")).first()[0]
+    root = tempfile.mkdtemp(prefix="pitwall-merge-")
+    state = EntryState(spark, root, tables.races, tables.status_codes)
+    state.apply(0, results.where(F.col("raceId") != one_race))
+    state.apply(1, results.where(F.col("raceId") == one_race))
+    drivers = results.where(F.col("raceId") == one_race).select("driverId").distinct().count()
+    written = [n for n in list_children(spark, f"{root}/batch=1") if n.startswith("bucket=")]
+    assert 0 < len(written) <= drivers < 64
+    assert rows_of(state.current().select("driverId", "raceId", "resultId", "label", "acc_finished")) == rows_of(
+        entries.running_finishes(spark, odd)
+    )
