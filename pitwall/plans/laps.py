@@ -254,6 +254,35 @@ def lap_pace_by_stint(tables: RacingTables) -> DataFrame:
     )
 
 
+# A lap counts as slow for a car when it is this much above the car's own
+# median lap of the race; a lap of the race is a neutralised (safety car)
+# lap when at least this share of the cars on it are slow.
+SLOW_LAP_FACTOR = 1.2
+SLOW_CAR_SHARE = 0.5
+
+
+@racing_job
+def safety_car_laps(tables: RacingTables) -> DataFrame:
+    """Per race and lap: timed cars, cars more than 20% above their own
+    median lap of the race, that share, and whether most of the field was
+    slow together, which marks a safety-car or red-flag lap."""
+    laps = clean_laps(tables).where(F.col("milliseconds").isNotNull())
+    # A car's laps in one race: a group no larger than a race distance.
+    medians = laps.groupBy("raceId", "driverId").agg(F.median("milliseconds").alias("_median"))
+    slow = (F.col("milliseconds") > F.col("_median") * F.lit(SLOW_LAP_FACTOR))
+    per_lap = (
+        laps.join(medians, ["raceId", "driverId"])
+        .groupBy("raceId", "lap")
+        .agg(F.count(F.lit(1)).alias("cars"), F.count_if(slow).alias("slow_cars"))
+    )
+    share = F.col("slow_cars").cast("double") / F.col("cars").cast("double")
+    return per_lap.select(
+        "raceId", "lap", "cars", "slow_cars", share.alias("slow_share"),
+        (share >= F.lit(SLOW_CAR_SHARE)).alias("neutralised"),
+    )
+
+
+
 # ---------------------------------------------------------------------------
 # SQL statements of the same results, used to test the jobs.
 # ---------------------------------------------------------------------------
@@ -368,3 +397,14 @@ SELECT raceId, driverId, stint, min(lap) AS first_lap, max(lap) AS last_lap, cou
        count(milliseconds) AS timed_laps, avg(milliseconds) AS mean_ms
 FROM staged GROUP BY raceId, driverId, stint
 """
+
+
+SAFETY_CAR_LAPS_SQL = f"""WITH {CLEAN_LAPS_CTE.strip()},
+timed AS (SELECT * FROM clean_laps WHERE milliseconds IS NOT NULL),
+medians AS (SELECT raceId, driverId, median(milliseconds) AS med FROM timed GROUP BY raceId, driverId)
+SELECT t.raceId, t.lap, count(*) AS cars, count(*) FILTER (WHERE t.milliseconds > m.med * 1.2) AS slow_cars,
+       CAST(count(*) FILTER (WHERE t.milliseconds > m.med * 1.2) AS DOUBLE) / count(*) AS slow_share,
+       CAST(count(*) FILTER (WHERE t.milliseconds > m.med * 1.2) AS DOUBLE) / count(*) >= 0.5 AS neutralised
+FROM timed t JOIN medians m ON m.raceId = t.raceId AND m.driverId = t.driverId
+GROUP BY t.raceId, t.lap
+"""
