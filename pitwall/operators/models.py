@@ -125,13 +125,26 @@ def network_scores(model, rows: DataFrame, classes: list[int]) -> DataFrame:
     )
 
 
-def _accuracy_and_loss(model, rows: DataFrame, classes: list[int]) -> tuple[float, float]:
-    scored = network_scores(model, rows, classes)
-    got = scored.agg(
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc"),
-        F.avg(clipped_log_loss(F.col("true_probability"))).alias("loss"),
-    ).first()
-    return float(got["acc"] or 0.0), float(got["loss"] or 0.0)
+def _curve_point(model, train_rows: DataFrame, val_rows: DataFrame | None, classes: list[int]):
+    """Training accuracy and loss, and validation accuracy, from one job."""
+    parts = train_rows.withColumn("_part", F.lit("train"))
+    if val_rows is not None:
+        parts = parts.unionByName(val_rows.withColumn("_part", F.lit("validation")))
+    scored = network_scores(model, parts, classes)
+    got = {
+        r["_part"]: r
+        for r in scored.groupBy("_part").agg(
+            F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc"),
+            F.avg(clipped_log_loss(F.col("true_probability"))).alias("loss"),
+        ).collect()
+    }
+    train = got.get("train")
+    val = got.get("validation")
+    return (
+        float(train["acc"] or 0.0) if train else 0.0,
+        float(val["acc"] or 0.0) if val else None,
+        float(train["loss"] or 0.0) if train else 0.0,
+    )
 
 
 def train_network(
@@ -177,10 +190,7 @@ def train_network(
                 mlp.setInitialWeights(model.weights)
             model = mlp.fit(train_rows)
             if record_curve:
-                train_acc, train_loss = _accuracy_and_loss(model, train_rows, classes)
-                val_acc = (
-                    _accuracy_and_loss(model, val_rows, classes)[0] if val_rows is not None else None
-                )
+                train_acc, val_acc, train_loss = _curve_point(model, train_rows, val_rows, classes)
                 curve.append((step, train_acc, val_acc, train_loss))
     finally:
         train_rows.unpersist()
