@@ -136,3 +136,18 @@ def test_narrow_batch_rewrites_only_touched_buckets(spark, odd):
     assert rows_of(state.current().select("driverId", "raceId", "resultId", "label", "acc_finished")) == rows_of(
         entries.running_finishes(spark, odd)
     )
+
+
+def test_csv_tables_are_read_by_name_with_declared_types(spark, tmp_path):
+    folder = str(tmp_path)
+    # Made-up rows; columns in another order plus an extra one, and NA text kept.
+    with open(f"{folder}/status_codes.csv", "w") as handle:
+        handle.write("status,extra,statusId\nFinished,x,1\n+1 Lap,y,11\n")
+    df = read_table(spark, folder, "status_codes", fmt="csv")
+    assert df.columns == ["statusId", "status"]
+    assert sorted(tuple(r) for r in df.collect()) == [(1, "Finished"), (11, "+1 Lap")]
+    assert dict(df.dtypes) == {"statusId": "bigint", "status": "string"}
+    with open(f"{folder}/pit_stops.csv", "w") as handle:
+        handle.write("raceId,driverId,stop,lap,time,duration,milliseconds\n1,2,three,4,t,20.0,20000\n")
+    with pytest.raises(Exception):
+        read_table(spark, folder, "pit_stops", fmt="csv").collect()
