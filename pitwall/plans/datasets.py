@@ -287,8 +287,8 @@ def pit_prior_log_loss(tables: RacingTables) -> DataFrame:
         F.try_divide(F.count(F.lit(1)).cast("double"), total.cast("double")).alias("_p")
     )
     top = prior.orderBy(F.desc("_p"), F.asc("N_stop")).limit(1).select("N_stop").scalar()
-    # One row per stop-count class: a small table, bounded by the largest stop count.
-    scored = test.join(F.broadcast(prior), "N_stop", "left")
+    # One row per stop-count class; the planner broadcasts it when small.
+    scored = test.join(prior, "N_stop", "left")
     return scored.agg(
         F.avg(metrics.clipped_log_loss(F.col("_p"))).alias("log_loss"),
         F.avg((F.col("N_stop") == top).cast("double")).alias("accuracy"),

@@ -29,7 +29,9 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.running import blocked_running_sum
 from pitwall.plans.entries import FINISHED_STATUS
+from pitwall.sources.schemas import FIXED_SIZE_TABLES
 from pitwall.sources.store import list_children, path_exists
+from pitwall.sources.tables import checked_broadcast
 
 STATE_COLUMNS = ["driverId", "raceId", "resultId", "label", "date", "acc_finished"]
 OUTPUT_COLUMNS = ["driverId", "raceId", "resultId", "label", "acc_finished"]
@@ -51,7 +53,9 @@ class EntryState:
         self.spark = spark
         self.root = root.rstrip("/")
         self.races = races.select("raceId", "date")
-        self.status = F.broadcast(status_codes.select("statusId", "status"))
+        self.status = checked_broadcast(
+            status_codes.select("statusId", "status"), FIXED_SIZE_TABLES["status_codes"]
+        )
         self.buckets = buckets
 
     def _bucket(self) -> F.Column:

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.plans.entries import FINISHED_STATUS
-from pitwall.sources.schemas import RACING_SCHEMAS
+from pitwall.sources.schemas import FIXED_SIZE_TABLES, RACING_SCHEMAS
+from pitwall.sources.tables import checked_broadcast
 from pitwall.streaming.changelog import current_state, write_changes
 
 
@@ -58,7 +59,7 @@ def stream_labelled_results(
     the sink can be read at any time.
     """
     results = read_stream(spark, "race_results", source).dropDuplicates(["resultId"])
-    status = F.broadcast(status_codes.select("statusId", "status"))
+    status = checked_broadcast(status_codes.select("statusId", "status"), FIXED_SIZE_TABLES["status_codes"])
     labelled = (
         results.join(races.select("raceId"), "raceId", "left_semi")
         .join(status, "statusId", "left")
