@@ -11,8 +11,10 @@ for old races. Merging a batch:
 3. recomputes ``acc_finished`` for those drivers only, later races included,
    with the same skew-safe blocked running sum as the batch job;
 4. rewrites only the driver buckets (a hash of driverId) those drivers
-   fall in, as the version of that batch, committed by Spark's ``_SUCCESS``
-   marker. Untouched buckets stay where an earlier batch wrote them.
+   fall in, as the version of that batch (``batch=<k>/v=<run id>``),
+   committed by Spark's ``_SUCCESS`` marker. Untouched buckets stay where an
+   earlier batch wrote them, and nothing written earlier is deleted: a
+   half-written attempt of a stopped run is simply never read.
 
 The table as of a batch is, per bucket, the copy written by the latest
 committed batch. A batch whose version is committed is never applied again,
@@ -30,7 +32,7 @@ from pyspark.sql import functions as F
 from pitwall.operators.running import blocked_running_sum
 from pitwall.plans.entries import FINISHED_STATUS
 from pitwall.sources.schemas import FIXED_SIZE_TABLES
-from pitwall.sources.store import list_children, path_exists
+from pitwall.sources.store import committed_versions, list_children, new_run_id
 from pitwall.sources.tables import checked_broadcast
 
 STATE_COLUMNS = ["driverId", "raceId", "resultId", "label", "date", "acc_finished"]
@@ -57,28 +59,36 @@ class EntryState:
             status_codes.select("statusId", "status"), FIXED_SIZE_TABLES["status_codes"]
         )
         self.buckets = buckets
+        self.run_id = new_run_id()
 
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64("driverId"), F.lit(self.buckets)).cast("int")
 
-    def _version_path(self, batch_id: int) -> str:
+    def _batch_path(self, batch_id: int) -> str:
         return f"{self.root}/batch={batch_id}"
 
-    def committed(self) -> list[int]:
-        ids = []
+    def _committed_paths(self) -> dict[int, str]:
+        """Batch id -> folder of its committed version."""
+        out = {}
         for name in list_children(self.spark, self.root):
-            if name.startswith("batch=") and path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                ids.append(int(name.split("=", 1)[1]))
-        return sorted(ids)
+            if name.startswith("batch="):
+                batch_id = int(name.split("=", 1)[1])
+                versions = committed_versions(self.spark, self._batch_path(batch_id))
+                if versions:
+                    out[batch_id] = versions[-1]
+        return out
+
+    def committed(self) -> list[int]:
+        return sorted(self._committed_paths())
 
     def _bucket_paths(self, upto: int | None = None, before: int | None = None) -> list[str]:
         latest: dict[str, str] = {}
-        for batch_id in self.committed():
+        for batch_id, version in sorted(self._committed_paths().items()):
             if (upto is not None and batch_id > upto) or (before is not None and batch_id >= before):
                 continue
-            for name in list_children(self.spark, self._version_path(batch_id)):
+            for name in list_children(self.spark, version):
                 if name.startswith("bucket="):
-                    latest[name] = f"{self._version_path(batch_id)}/{name}"
+                    latest[name] = f"{version}/{name}"
         return list(latest.values())
 
     def current(self, upto: int | None = None, before: int | None = None) -> DataFrame:
@@ -117,7 +127,9 @@ class EntryState:
             ["driverId"], "_block", "raceId", "label", "acc_finished", inclusive=False,
         ).drop("_block")
         merged = kept.select(*STATE_COLUMNS, "bucket").unionByName(recomputed.select(*STATE_COLUMNS, "bucket"))
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(self._version_path(batch_id))
+        # A fresh folder of this run; earlier attempts are left untouched.
+        target = f"{self._batch_path(batch_id)}/v={self.run_id}"
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(target)
         return self.current(upto=batch_id)
 
 

@@ -1,18 +1,24 @@
 """Stored tables and models that let long jobs resume after a stop.
 
 Outputs go below the shared folder the cluster names in
-``spark.checkpoint.dir``. A table counts as stored only when Spark's writer
-has committed it (its ``_SUCCESS`` marker exists); a model only when the
-store has written its own commit marker after the save finished. A job that
-stops half-way therefore never reads a partial output: it rebuilds it, and
-every stored output after it, so old and new rows never mix.
+``spark.checkpoint.dir``. Every write goes to a new version folder
+``<name>/v=<run id>``; nothing written earlier is ever deleted. A version
+counts once it is committed - a table when Spark's writer has left its
+``_SUCCESS`` marker, a model when the store has written its own marker after
+the save finished - and readers take the newest committed version, which
+replaces the earlier ones. A job that stops half-way therefore never reads a
+partial output: it rebuilds it, and every stored output after it, so old and
+new rows never mix.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _MODEL_MARKER = "_COMMITTED"
 
@@ -64,6 +70,17 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def new_run_id() -> str:
+    """Time-ordered unique id of one run, used to name version folders."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def committed_versions(spark: SparkSession, base: str, marker: str = "_SUCCESS") -> list[str]:
+    """Paths of the committed ``v=<run id>`` folders below ``base``, oldest first."""
+    names = sorted(n for n in list_children(spark, base) if n.startswith("v="))
+    return [f"{base}/{n}" for n in names if path_exists(spark, f"{base}/{n}/{marker}")]
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs_path(spark, path)
     stream = fs.create(hpath, True)
@@ -71,17 +88,18 @@ def write_marker(spark: SparkSession, path: str) -> None:
 
 
 class TableStore:
-    """Named Parquet tables and MLlib models below one folder.
+    """Named Parquet tables and MLlib models below one folder, versioned.
 
-    ``table(name, build)`` returns the stored table when it is committed and
-    nothing before it was rebuilt in this run; otherwise it builds, writes
-    (replacing earlier output) and reads back. Reading back cuts the lineage,
-    so later stages start from storage rather than recomputing.
+    ``table(name, build)`` returns the newest committed version when one
+    exists and nothing before it was rebuilt in this run; otherwise it
+    builds, writes a new version and reads it back. Reading back cuts the
+    lineage, so later stages start from storage rather than recomputing.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.run_id = new_run_id()
         self.rebuilt = False
 
     @classmethod
@@ -91,19 +109,41 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _new_version(self, name: str) -> str:
+        # The folder of this run: only this run ever writes (or replaces) it.
+        return f"{self.path(name)}/v={self.run_id}"
+
+    def latest(self, name: str, marker: str = "_SUCCESS") -> str | None:
+        versions = committed_versions(self.spark, self.path(name), marker)
+        return versions[-1] if versions else None
+
     def is_committed(self, name: str) -> bool:
-        return path_exists(self.spark, f"{self.path(name)}/_SUCCESS")
+        return self.latest(name) is not None
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+        path = self._new_version(name)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        writer.parquet(path)
         self.rebuilt = True
-        return self.read(name)
+        return self.spark.read.parquet(path)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        path = self.latest(name)
+        if path is None:
+            raise FileNotFoundError(f"no committed version of {name} below {self.root}")
+        return self.spark.read.parquet(path)
+
+    def read_latest_per_key(self, name: str, keys: list[str]) -> DataFrame:
+        """Rows of every committed version, keeping for each key the rows of
+        the newest version that holds it."""
+        versions = committed_versions(self.spark, self.path(name))
+        if not versions:
+            raise FileNotFoundError(f"no committed version of {name} below {self.root}")
+        rows = self.spark.read.option("basePath", self.path(name)).parquet(*versions)
+        newest = rows.groupBy(*keys).agg(F.max("v").alias("_newest"))
+        return rows.join(newest, keys).where(F.col("v") == F.col("_newest")).drop("v", "_newest")
 
     def table(
         self,
@@ -116,15 +156,15 @@ class TableStore:
         return self.write(build(), name, partition_by)
 
     def has_model(self, name: str) -> bool:
-        return path_exists(self.spark, f"{self.path(name)}/{_MODEL_MARKER}")
+        return self.latest(name, _MODEL_MARKER) is not None
 
     def load_model(self, name: str, loader):
-        """Load a stored model; ``loader`` is its model class."""
-        return loader.load(self.path(name))
+        """Load the newest committed model; ``loader`` is its model class."""
+        return loader.load(self.latest(name, _MODEL_MARKER))
 
     def save_model(self, model, name: str):
-        """Save ``model`` (replacing earlier output), then mark it committed."""
-        path = self.path(name)
+        """Save ``model`` as a new version, then mark it committed."""
+        path = self._new_version(name)
         model.write().overwrite().save(path)
         write_marker(self.spark, f"{path}/{_MODEL_MARKER}")
         self.rebuilt = True

@@ -131,7 +131,8 @@ def test_narrow_batch_rewrites_only_touched_buckets(spark, odd):
     state.apply(0, results.where(F.col("raceId") != one_race))
     state.apply(1, results.where(F.col("raceId") == one_race))
     drivers = results.where(F.col("raceId") == one_race).select("driverId").distinct().count()
-    written = [n for n in list_children(spark, f"{root}/batch=1") if n.startswith("bucket=")]
+    version = state._committed_paths()[1]
+    written = [n for n in list_children(spark, version) if n.startswith("bucket=")]
     assert 0 < len(written) <= drivers < 64
     assert rows_of(state.current().select("driverId", "raceId", "resultId", "label", "acc_finished")) == rows_of(
         entries.running_finishes(spark, odd)
@@ -151,3 +152,16 @@ def test_csv_tables_are_read_by_name_with_declared_types(spark, tmp_path):
         handle.write("raceId,driverId,stop,lap,time,duration,milliseconds\n1,2,three,4,t,20.0,20000\n")
     with pytest.raises(Exception):
         read_table(spark, folder, "pit_stops", fmt="csv").collect()
+
+
+def test_new_versions_supersede_without_deleting(spark):
+    from pitwall.sources.store import committed_versions
+
+    store = TableStore.under_checkpoint_dir(spark, "store-test", uuid.uuid4().hex)
+    store.write(spark.createDataFrame([(1, "a"), (2, "b")], "k int, x string"), "t")
+    later = TableStore(spark, store.root)
+    later.write(spark.createDataFrame([(2, "c")], "k int, x string"), "t")
+    assert len(committed_versions(spark, store.path("t"))) == 2
+    assert sorted(tuple(r) for r in later.read("t").collect()) == [(2, "c")]
+    merged = sorted(tuple(r) for r in later.read_latest_per_key("t", ["k"]).select("k", "x").collect())
+    assert merged == [(1, "a"), (2, "c")]
