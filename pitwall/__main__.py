@@ -28,7 +28,7 @@ def main() -> None:
     parser = argparse.ArgumentParser(prog="pitwall", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("folder", nargs="?")
-    parser.add_argument("--out", help="write the rows as Parquet here instead of printing")
+    parser.add_argument("--out", help="write the rows as Parquet to this new folder instead of printing")
     parser.add_argument("--limit", type=int, default=20, help="rows to print")
     parser.add_argument("--master", default=None)
     parser.add_argument("--list", action="store_true", help="list the jobs")
@@ -42,7 +42,7 @@ def main() -> None:
     spark = build_session(master=args.master)
     df = jobs[args.job](spark, args.folder)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.mode("errorifexists").parquet(args.out)
     else:
         df.show(args.limit, truncate=False)
 
