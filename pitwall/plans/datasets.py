@@ -62,6 +62,34 @@ def pit_split_rows(tables: RacingTables) -> DataFrame:
     )
 
 
+def stored_finish_tables(tables: RacingTables) -> DataFrame:
+    """Write the finish feature table (with split and bucket), its training
+    and test parts and the career totals, or find them stored; later steps
+    start from the stored feature table."""
+
+    def build() -> DataFrame:
+        from pitwall.plans.entries import career_totals
+
+        store = tables.store
+        features = store.table("finish_features", lambda: finish_split_rows(tables))
+        store.table("finish_train", lambda: features.where(F.col("split") == "train"))
+        store.table("finish_test", lambda: features.where(F.col("split") == "test"))
+        store.table("career_finishes", lambda: career_totals(tables))
+        return tables.pin(("finish_split_rows", DEFAULT_RACE_NAME), features)
+
+    return tables.memo("stored_finish_tables", build)
+
+
+def stored_pit_features(tables: RacingTables) -> DataFrame:
+    """Write the pit feature table, or find it stored; later steps start from it."""
+
+    def build() -> DataFrame:
+        stored = tables.store.table("pit_features", lambda: _pit_features(tables, False))
+        return tables.pin(("pit_features", False), stored)
+
+    return tables.memo("stored_pit_features", build)
+
+
 @racing_job
 def finish_train_test_split(tables: RacingTables) -> DataFrame:
     """Repeatable 70/30 split of the finish rows with five folds on training rows."""

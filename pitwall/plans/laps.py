@@ -51,7 +51,7 @@ def clean_laps(tables: RacingTables) -> DataFrame:
 def lap_times_clean(tables: RacingTables) -> DataFrame:
     """De-duplicated laps with filled milliseconds, written to the cleaned
     lap table (replacing earlier output) and read back."""
-    return tables.store.write(clean_lap_rows(tables), "lap_times_clean")
+    return tables.store.write(clean_lap_rows(tables), "lap_times_clean", final=True)
 
 
 @racing_job
@@ -126,11 +126,11 @@ def lap_times_validation(tables: RacingTables) -> DataFrame:
     laps, or no readable time. Writes passing laps, once each, to a clean
     lap table and failing keys with their reasons to a quarantine table."""
     store = tables.store
-    store.write(valid_laps(tables), "lap_times_valid")
+    store.write(valid_laps(tables), "lap_times_valid", final=True)
     quarantine = lap_checks(tables).select(
         *LAP_KEY, F.explode("reasons").alias("reason"), F.col("rows").cast("bigint")
     )
-    return store.write(quarantine, "lap_times_quarantine")
+    return store.write(quarantine, "lap_times_quarantine", final=True)
 
 
 def valid_laps(tables: RacingTables) -> DataFrame:

@@ -352,10 +352,10 @@ def results_validation(tables: RacingTables) -> DataFrame:
     ``repeat``, once each, to a clean results table and failing ids with
     their reasons to a quarantine table."""
     store = tables.store
-    store.write(clean_results_table(tables), "results_clean")
+    store.write(clean_results_table(tables), "results_clean", final=True)
     checks = result_checks(tables)
     quarantine = checks.select("resultId", F.explode("reasons").alias("reason"), F.col("rows").cast("bigint"))
-    return store.write(quarantine, "results_quarantine")
+    return store.write(quarantine, "results_quarantine", final=True)
 
 
 def clean_results_table(tables: RacingTables) -> DataFrame:

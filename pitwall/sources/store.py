@@ -120,13 +120,21 @@ class TableStore:
     def is_committed(self, name: str) -> bool:
         return self.latest(name) is not None
 
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    def write(
+        self, df: DataFrame, name: str, partition_by: list[str] | None = None, final: bool = False
+    ) -> DataFrame:
+        """Write ``df`` as a new version of ``name`` and read it back.
+
+        A ``final`` output (a report or forecast that no later stage reads)
+        does not force later stages to rebuild.
+        """
         path = self._new_version(name)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self.rebuilt = True
+        if not final:
+            self.rebuilt = True
         return self.spark.read.parquet(path)
 
     def read(self, name: str) -> DataFrame:

@@ -175,6 +175,12 @@ class RacingTables:
             self._memo[key] = build()
         return self._memo[key]
 
+    def pin(self, key: Any, value: Any) -> Any:
+        """Make ``value`` (typically a table read back from storage) the
+        memoised result for ``key``, so later steps start from it."""
+        self._memo[key] = value
+        return value
+
     @property
     def store(self):
         """Stored tables and models of this archive, below ``spark.checkpoint.dir``."""
