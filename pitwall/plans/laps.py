@@ -8,6 +8,7 @@ within a race, so the de-duplication shuffle is the only one they need.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -126,16 +127,21 @@ def lap_times_validation(tables: RacingTables) -> DataFrame:
     laps, or no readable time. Writes passing laps, once each, to a clean
     lap table and failing keys with their reasons to a quarantine table."""
     store = tables.store
-    store.write(valid_laps(tables), "lap_times_valid", final=True)
-    quarantine = lap_checks(tables).select(
-        *LAP_KEY, F.explode("reasons").alias("reason"), F.col("rows").cast("bigint")
-    )
-    return store.write(quarantine, "lap_times_quarantine", final=True)
+    # Both outputs come from one evaluation of the checks.
+    checks = lap_checks(tables).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store.write(valid_laps(tables, checks), "lap_times_valid", final=True)
+        quarantine = checks.select(
+            *LAP_KEY, F.explode("reasons").alias("reason"), F.col("rows").cast("bigint")
+        )
+        return store.write(quarantine, "lap_times_quarantine", final=True)
+    finally:
+        checks.unpersist()
 
 
-def valid_laps(tables: RacingTables) -> DataFrame:
+def valid_laps(tables: RacingTables, checks: DataFrame | None = None) -> DataFrame:
     """Laps that pass every check but ``repeat``, once each."""
-    checks = lap_checks(tables)
+    checks = checks if checks is not None else lap_checks(tables)
     return checks.where(F.size(F.array_remove("reasons", "repeat")) == 0).select(
         *LAP_KEY, "position", "time", "milliseconds"
     )

@@ -8,6 +8,7 @@ scalar subquery rather than a join with a one-row table.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -352,15 +353,22 @@ def results_validation(tables: RacingTables) -> DataFrame:
     ``repeat``, once each, to a clean results table and failing ids with
     their reasons to a quarantine table."""
     store = tables.store
-    store.write(clean_results_table(tables), "results_clean", final=True)
-    checks = result_checks(tables)
-    quarantine = checks.select("resultId", F.explode("reasons").alias("reason"), F.col("rows").cast("bigint"))
-    return store.write(quarantine, "results_quarantine", final=True)
+    # Both outputs come from one evaluation of the checks.
+    checks = result_checks(tables).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store.write(clean_results_table(tables, checks), "results_clean", final=True)
+        quarantine = checks.select(
+            "resultId", F.explode("reasons").alias("reason"), F.col("rows").cast("bigint")
+        )
+        return store.write(quarantine, "results_quarantine", final=True)
+    finally:
+        checks.unpersist()
 
 
-def clean_results_table(tables: RacingTables) -> DataFrame:
+def clean_results_table(tables: RacingTables, checks: DataFrame | None = None) -> DataFrame:
     """Results that pass every check but ``repeat``, one row per resultId."""
-    passing = result_checks(tables).where(
+    checks = checks if checks is not None else result_checks(tables)
+    passing = checks.where(
         F.size(F.array_remove("reasons", "repeat")) == 0
     ).select("resultId")
     return distinct_results(tables).join(passing, "resultId", "left_semi")
