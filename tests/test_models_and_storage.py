@@ -165,3 +165,26 @@ def test_new_versions_supersede_without_deleting(spark):
     assert sorted(tuple(r) for r in later.read("t").collect()) == [(2, "c")]
     merged = sorted(tuple(r) for r in later.read_latest_per_key("t", ["k"]).select("k", "x").collect())
     assert merged == [(1, "a"), (2, "c")]
+
+
+def test_results_stream_restart_keeps_each_result_once(spark, odd):
+    run = tempfile.mkdtemp(prefix="pitwall-stream-")
+    tables = RacingTables(spark, odd)
+    results = tables.race_results
+    _arrivals(results.where(F.col("raceId") % 2 == 0), f"{run}/source", 2, ["resultId"])
+    first = streams.stream_labelled_results(
+        spark, f"{run}/source", tables.races, tables.status_codes, f"{run}/sink", f"{run}/ck"
+    ).count()
+    # The rest arrives after a restart, with copies of results already stored.
+    _arrivals(results.where(F.col("raceId") % 2 == 1).unionByName(results.limit(40)), f"{run}/more", 2, ["resultId"])
+    for name in os.listdir(f"{run}/more"):
+        os.rename(f"{run}/more/{name}", f"{run}/source/late-{name}")
+    final = streams.stream_labelled_results(
+        spark, f"{run}/source", tables.races, tables.status_codes, f"{run}/sink", f"{run}/ck"
+    )
+    expected = duck(odd).execute(
+        "SELECT DISTINCT r.resultId FROM race_results r JOIN races a ON a.raceId = r.raceId"
+    ).fetchall()
+    ids = [r["resultId"] for r in final.select("resultId").collect()]
+    assert 0 < first < len(ids)
+    assert len(ids) == len(set(ids)) == len(expected)
