@@ -28,9 +28,9 @@ from pitwall.plans.entries import DEFAULT_RACE_NAME, with_entries
 from pitwall.plans.features import (
     TARGET_CIRCUIT,
     TARGET_YEAR,
-    _finish_features,
-    _pit_features,
-    _race_candidates,
+    finish_feature_rows,
+    pit_feature_rows,
+    race_candidate_rows,
 )
 from pitwall.sources.tables import RacingTables
 
@@ -51,14 +51,14 @@ def finish_split_rows(tables: RacingTables, race_name: str = DEFAULT_RACE_NAME)
     """Finish features with bucket, split and fold."""
     return tables.memo(
         ("finish_split_rows", race_name),
-        lambda: splits.train_test_split(_finish_features(tables, race_name, False), "resultId"),
+        lambda: splits.train_test_split(finish_feature_rows(tables, race_name, False), "resultId"),
     )
 
 
 def pit_split_rows(tables: RacingTables) -> DataFrame:
     """Pit features with bucket and a train / validation / test split."""
     return tables.memo(
-        "pit_split_rows", lambda: splits.three_way_split(_pit_features(tables, False), "resultId")
+        "pit_split_rows", lambda: splits.three_way_split(pit_feature_rows(tables, False), "resultId")
     )
 
 
@@ -84,7 +84,7 @@ def stored_pit_features(tables: RacingTables) -> DataFrame:
     """Write the pit feature table, or find it stored; later steps start from it."""
 
     def build() -> DataFrame:
-        stored = tables.store.table("pit_features", lambda: _pit_features(tables, False))
+        stored = tables.store.table("pit_features", lambda: pit_feature_rows(tables, False))
         return tables.pin(("pit_features", False), stored)
 
     return tables.memo("stored_pit_features", build)
@@ -99,14 +99,14 @@ def finish_train_test_split(tables: RacingTables) -> DataFrame:
 @racing_job
 def finish_random_split(tables: RacingTables, train_share: float = 0.7, seed: int = 123) -> DataFrame:
     """Sizes of a seeded random 70/30 split of the finish rows."""
-    rows = splits.random_split(_finish_features(tables, DEFAULT_RACE_NAME, False), train_share, seed)
+    rows = splits.random_split(finish_feature_rows(tables, DEFAULT_RACE_NAME, False), train_share, seed)
     return splits.part_sizes(rows)
 
 
 @racing_job
 def circuit_holdout_split(tables: RacingTables, circuit: int = TARGET_CIRCUIT) -> DataFrame:
     """Every finish row at ``circuit`` as the test set, the rest for training."""
-    rows = _finish_features(tables, DEFAULT_RACE_NAME, False)
+    rows = finish_feature_rows(tables, DEFAULT_RACE_NAME, False)
     return splits.holdout_split(rows, F.col("circuitId") == F.lit(circuit)).select(
         "resultId", "circuitId", "label", "split"
     )
@@ -133,13 +133,13 @@ def _balance(df: DataFrame, by: str) -> DataFrame:
 @racing_job
 def finish_class_balance(tables: RacingTables) -> DataFrame:
     """Finish rows and share per label."""
-    return _balance(_finish_features(tables, DEFAULT_RACE_NAME, False), "label")
+    return _balance(finish_feature_rows(tables, DEFAULT_RACE_NAME, False), "label")
 
 
 @racing_job
 def pit_class_balance(tables: RacingTables) -> DataFrame:
     """Pit rows and share per stop count."""
-    return _balance(_pit_features(tables, False), "N_stop")
+    return _balance(pit_feature_rows(tables, False), "N_stop")
 
 
 # ---------------------------------------------------------------------------
@@ -224,7 +224,7 @@ def finish_model_rows(tables: RacingTables) -> DataFrame:
             F.col("label").cast("double").alias("label"), "split", "fold",
             *FINISH_NUMERIC, "circuitId", "nationality",
         )
-        candidates = _race_candidates(tables, TARGET_CIRCUIT, TARGET_YEAR, False).select(
+        candidates = race_candidate_rows(tables, TARGET_CIRCUIT, TARGET_YEAR, False).select(
             F.lit("candidate").alias("source"), F.lit(None).cast("bigint").alias("resultId"),
             "driverId", "raceId", F.col("label").cast("double").alias("label"),
             F.lit(None).cast("string").alias("split"), F.lit(None).cast("int").alias("fold"),
@@ -250,7 +250,7 @@ def finish_encoded_features(tables: RacingTables) -> DataFrame:
 @racing_job
 def category_vocabulary(tables: RacingTables, max_size: int = DEFAULT_MAX_VOCABULARY) -> DataFrame:
     """Distinct nationalities of the pit rows in binary order, refused above ``max_size``."""
-    return vocabulary(_pit_features(tables, False), "nationality", max_size)
+    return vocabulary(pit_feature_rows(tables, False), "nationality", max_size)
 
 
 # Race indicators grow with the archive; past this many distinct values a
@@ -262,12 +262,12 @@ MAX_INDICATOR_VALUES = 10_000
 def pit_indicator_columns(tables: RacingTables, max_size: int = MAX_INDICATOR_VALUES) -> DataFrame:
     """Pit rows with one 0/1 column per distinct nationality, race, circuit
     and stop count (each vocabulary refused above ``max_size``)."""
-    return indicator_columns(_pit_features(tables, False), PIT_INDICATOR_COLUMNS, max_size)
+    return indicator_columns(pit_feature_rows(tables, False), PIT_INDICATOR_COLUMNS, max_size)
 
 
 def pit_classes(tables: RacingTables, rows: DataFrame | None = None) -> list[int]:
     """Stop-count classes by falling row count, ties to the smaller count."""
-    rows = rows if rows is not None else _pit_features(tables, False)
+    rows = rows if rows is not None else pit_feature_rows(tables, False)
     ordered = (
         rows.groupBy("N_stop").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), F.asc("N_stop"))
     )

@@ -56,7 +56,7 @@ def feature_base(tables: RacingTables, legacy: bool = False) -> DataFrame:
     return tables.memo(("feature_base", legacy), build)
 
 
-def _finish_features(tables: RacingTables, race_name: str, legacy: bool) -> DataFrame:
+def finish_feature_rows(tables: RacingTables, race_name: str, legacy: bool) -> DataFrame:
     def build() -> DataFrame:
         rows = feature_base(tables, legacy).join(kept_seasons(tables, race_name), "year", "left_semi")
         rows = rows.withColumn(
@@ -71,13 +71,13 @@ def _finish_features(tables: RacingTables, race_name: str, legacy: bool) -> Data
 def finish_features(tables: RacingTables, race_name: str = DEFAULT_RACE_NAME) -> DataFrame:
     """Finish-model rows: entries of the seasons holding ``race_name``, with
     earlier finishes over all seasons, age and nationality; complete rows only."""
-    return _finish_features(tables, race_name, legacy=False)
+    return finish_feature_rows(tables, race_name, legacy=False)
 
 
 @racing_job
 def finish_features_legacy(tables: RacingTables, race_name: str = DEFAULT_RACE_NAME) -> DataFrame:
     """Finish-model rows with the legacy running count (raceId order, current race included)."""
-    return _finish_features(tables, race_name, legacy=True)
+    return finish_feature_rows(tables, race_name, legacy=True)
 
 
 # ---------------------------------------------------------------------------
@@ -119,7 +119,7 @@ def _candidate_rows(paired: DataFrame, tables: RacingTables, legacy: bool) -> Da
     )
 
 
-def _race_candidates(tables: RacingTables, circuit: int, year: int, legacy: bool) -> DataFrame:
+def race_candidate_rows(tables: RacingTables, circuit: int, year: int, legacy: bool) -> DataFrame:
     def build() -> DataFrame:
         targets = target_races(tables, circuit, year)
         if legacy:
@@ -149,7 +149,7 @@ def race_candidates(
     """Drivers who can be scored for the unrun race(s) at ``circuit`` in ``year``:
     a result before the race and a readable birth date. Finishes before the
     race, age on race day, nationality (NULL as ``unknown``), label -1."""
-    return _race_candidates(tables, circuit, year, legacy=False)
+    return race_candidate_rows(tables, circuit, year, legacy=False)
 
 
 @racing_job
@@ -157,7 +157,7 @@ def race_candidates_legacy(
     tables: RacingTables, circuit: int = TARGET_CIRCUIT, year: int = TARGET_YEAR
 ) -> DataFrame:
     """Candidates as first built: lifetime totals and ``unknown`` nationality."""
-    return _race_candidates(tables, circuit, year, legacy=True)
+    return race_candidate_rows(tables, circuit, year, legacy=True)
 
 
 # ---------------------------------------------------------------------------
@@ -165,7 +165,7 @@ def race_candidates_legacy(
 # ---------------------------------------------------------------------------
 
 
-def _pit_totals(tables: RacingTables, legacy: bool) -> DataFrame:
+def stop_totals(tables: RacingTables, legacy: bool) -> DataFrame:
     def build() -> DataFrame:
         # Rows equal in (raceId, driverId, stop) are copies, so distinct stop
         # values are distinct rows. One shuffle: Spark pre-aggregates the
@@ -181,19 +181,19 @@ def _pit_totals(tables: RacingTables, legacy: bool) -> DataFrame:
 @racing_job
 def pit_stop_totals(tables: RacingTables) -> DataFrame:
     """Number of distinct recorded stops per race and driver."""
-    return _pit_totals(tables, legacy=False)
+    return stop_totals(tables, legacy=False)
 
 
 @racing_job
 def pit_stop_totals_legacy(tables: RacingTables) -> DataFrame:
     """Sum of the distinct stop ordinals per race and driver (1+2+3 = 6 for three stops)."""
-    return _pit_totals(tables, legacy=True)
+    return stop_totals(tables, legacy=True)
 
 
-def _pit_features(tables: RacingTables, legacy: bool) -> DataFrame:
+def pit_feature_rows(tables: RacingTables, legacy: bool) -> DataFrame:
     def build() -> DataFrame:
         rows = feature_base(tables, legacy).join(
-            _pit_totals(tables, legacy), ["raceId", "driverId"], "left"
+            stop_totals(tables, legacy), ["raceId", "driverId"], "left"
         )
         rows = rows.withColumn("N_stop", F.coalesce(F.col("N_stop"), F.lit(0).cast("bigint")))
         rows = rows.where(F.col("age").isNotNull() & F.col("nationality").isNotNull())
@@ -206,13 +206,13 @@ def _pit_features(tables: RacingTables, legacy: bool) -> DataFrame:
 def pit_features(tables: RacingTables) -> DataFrame:
     """Pit-model rows over all seasons: entry features plus N_stop (0 when no
     stop is recorded). Rows without nationality or age are dropped."""
-    return _pit_features(tables, legacy=False)
+    return pit_feature_rows(tables, legacy=False)
 
 
 @racing_job
 def pit_features_legacy(tables: RacingTables) -> DataFrame:
     """Pit-model rows with the legacy running count and legacy stop sums."""
-    return _pit_features(tables, legacy=True)
+    return pit_feature_rows(tables, legacy=True)
 
 
 # ---------------------------------------------------------------------------

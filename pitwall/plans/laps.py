@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.columns import is_lap_time_text, lap_time_ms
 from pitwall.plans.base import racing_job
-from pitwall.plans.features import _pit_totals
+from pitwall.plans.features import stop_totals
 from pitwall.sources.tables import RacingTables
 
 LAP_KEY = ["raceId", "driverId", "lap"]
@@ -193,7 +193,7 @@ def pit_stop_gaps(tables: RacingTables) -> DataFrame:
 @racing_job
 def circuit_pit_profile(tables: RacingTables) -> DataFrame:
     """Per circuit: races and cars with recorded stops, mean and largest stop count."""
-    totals = _pit_totals(tables, legacy=False).join(
+    totals = stop_totals(tables, legacy=False).join(
         tables.races.select("raceId", "circuitId"), "raceId", "inner"
     )
     return totals.groupBy("circuitId").agg(
