@@ -176,8 +176,7 @@ def train_network(
         if validation is not None
         else None
     )
-    width = len(train_rows.select("scaled").first()["scaled"])
-    layers = [width, *hidden, len(classes)]
+    layers = [len(scaler.mean), *hidden, len(classes)]
     curve = []
     model = None
     try:
