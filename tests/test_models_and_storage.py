@@ -188,3 +188,13 @@ def test_results_stream_restart_keeps_each_result_once(spark, odd):
     ids = [r["resultId"] for r in final.select("resultId").collect()]
     assert 0 < first < len(ids)
     assert len(ids) == len(set(ids)) == len(expected)
+
+
+def test_new_forecast_replaces_earlier_rows_of_the_race(spark, sf001):
+    first = RacingTables(spark, sf001)
+    rows = finish_model.finish_forecast(first).count()
+    again = RacingTables(spark, sf001)
+    finish_model.finish_forecast(again).count()
+    table = finish_model.forecast_table(again)
+    assert table.count() == rows
+    assert table.select("model", "raceId", "driverId").distinct().count() == rows
