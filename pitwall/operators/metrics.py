@@ -86,7 +86,7 @@ def class_report(df: DataFrame, prediction: str, label: str) -> DataFrame:
     )
 
 
-def _score_blocks(counts: DataFrame, score: str, blocks: int, weight: str | None = None) -> DataFrame:
+def _score_blocks(counts: DataFrame, score: str, blocks: int) -> DataFrame:
     """Add ``_block``: ordered ranges of ``score`` from approximate quantiles.
 
     Only the at most ``blocks - 1`` cut points travel to the driver.

@@ -68,10 +68,11 @@ def cross_validate(
         cached.unpersist()
 
 
-def best_index(metrics: Sequence[float], prefer_last_on_tie: bool = False) -> int:
-    best = None
+def best_index(metrics: Sequence[float]) -> int:
+    """Position of the largest metric; the first one on ties."""
+    best = 0
     for i, m in enumerate(metrics):
-        if best is None or m > metrics[best] or (prefer_last_on_tie and m == metrics[best]):
+        if m > metrics[best]:
             best = i
     return best
 
