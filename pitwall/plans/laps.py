@@ -98,7 +98,9 @@ def lap_position_changes(tables: RacingTables) -> DataFrame:
 
 def lap_checks(tables: RacingTables) -> DataFrame:
     """One row per stored lap key with its row count and failed checks."""
-    per_lap = tables.lap_times.groupBy(*LAP_KEY).agg(
+    # One shuffle of the lap table, by car: it serves both the per-lap
+    # grouping and the join with each car's result.
+    per_lap = tables.lap_times.repartition("raceId", "driverId").groupBy(*LAP_KEY).agg(
         F.count(F.lit(1)).alias("rows"),
         F.first("milliseconds").alias("milliseconds"),
         F.first("time").alias("time"),
