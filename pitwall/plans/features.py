@@ -165,13 +165,25 @@ def race_candidates_legacy(
 # ---------------------------------------------------------------------------
 
 
+STOP_KEY = ["raceId", "driverId", "stop"]
+
+
+def distinct_stops(tables: RacingTables) -> DataFrame:
+    """Pit-stop rows with exact repeats removed, partitioned by race."""
+
+    def build() -> DataFrame:
+        # Rows equal in (raceId, driverId, stop) are copies.
+        return tables.pit_stops.repartition("raceId").dropDuplicates(STOP_KEY)
+
+    return tables.memo("distinct_stops", build)
+
+
 def stop_totals(tables: RacingTables, legacy: bool) -> DataFrame:
     def build() -> DataFrame:
-        # Rows equal in (raceId, driverId, stop) are copies, so distinct stop
-        # values are distinct rows. One shuffle: Spark pre-aggregates the
-        # distinct stops map-side, then merges per (raceId, driverId).
-        total = F.sum_distinct("stop") if legacy else F.count_distinct("stop")
-        return tables.pit_stops.groupBy("raceId", "driverId").agg(
+        # De-duplication and the per-car total share one shuffle by race: a
+        # race partition holds every row of its cars.
+        total = F.sum("stop") if legacy else F.count(F.lit(1))
+        return distinct_stops(tables).groupBy("raceId", "driverId").agg(
             total.cast("bigint").alias("N_stop")
         )
 

@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.columns import is_lap_time_text, lap_time_ms
 from pitwall.plans.base import racing_job
-from pitwall.plans.features import stop_totals
+from pitwall.plans.features import distinct_stops, stop_totals
 from pitwall.sources.tables import RacingTables
 
 LAP_KEY = ["raceId", "driverId", "lap"]
-STOP_KEY = ["raceId", "driverId", "stop"]
 LONG_STOP_MS = 60000
 
 
@@ -154,14 +153,6 @@ def valid_laps(tables: RacingTables, checks: DataFrame | None = None) -> DataFra
 # ---------------------------------------------------------------------------
 
 
-def distinct_stops(tables: RacingTables) -> DataFrame:
-    def build() -> DataFrame:
-        # Rows equal in (raceId, driverId, stop) are copies.
-        return tables.pit_stops.repartition("raceId").dropDuplicates(STOP_KEY)
-
-    return tables.memo("distinct_stops", build)
-
-
 @racing_job
 def pit_stop_durations(tables: RacingTables) -> DataFrame:
     """Per race: cars that stopped, stops, mean and longest stop, stops over a minute."""
