@@ -169,8 +169,8 @@ def pit_stop_durations(tables: RacingTables) -> DataFrame:
 @racing_job
 def pit_stop_gaps(tables: RacingTables) -> DataFrame:
     """Cars whose distinct stop numbers are not exactly 1..n."""
-    agg = tables.pit_stops.groupBy("raceId", "driverId").agg(
-        F.count_distinct("stop").alias("recorded"),
+    agg = distinct_stops(tables).groupBy("raceId", "driverId").agg(
+        F.count(F.lit(1)).alias("recorded"),
         F.max("stop").alias("highest"),
         F.min("stop").alias("first_stop"),
     )
