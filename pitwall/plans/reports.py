@@ -272,9 +272,9 @@ def race_preview(tables: RacingTables, n: int = 20) -> DataFrame:
 def duplicate_entry_audit(tables: RacingTables) -> DataFrame:
     """Race and driver pairs holding two or more distinct results."""
     return (
-        tables.race_results.groupBy("raceId", "driverId")
+        distinct_results(tables).groupBy("raceId", "driverId")
         .agg(
-            F.count_distinct("resultId").alias("results"),
+            F.count(F.lit(1)).alias("results"),
             F.min("resultId").alias("first_result"),
             F.max("resultId").alias("last_result"),
         )
