@@ -49,8 +49,8 @@ class PieceCodec(dict):
         self.pairs: dict[int, bool] = {}
         self.earlier: dict[str, bytes] = {}
         # Words can be encoded one by one if no piece reaches from one into the next.
-        joined = re.compile(f"[^{SPACE}]{SPACE}|.\n|\n.|[^\\W\\d_][.,]", re.DOTALL)
-        words = f"{SPACE}*[^\\W\\d_]+(?=[.,])|{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n"
+        joined = re.compile(f"[^{SPACE}]{SPACE}|.\n|\n.|[A-Za-zÀ-ɏ][.,]", re.DOTALL)
+        words = f"{SPACE}*[A-Za-zÀ-ɏ]+(?=[.,])|{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n"
         self.words = re.compile(".+" if any(map(joined.search, self.ids)) else words, re.DOTALL)
         probe = " ﬁ  Ａ é\t"
         self.keeps_text = sp.normalize(probe) == SPACE + probe.replace(" ", SPACE)
