@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.storage import stored
-from pitwall.llm.words import split_words, utf8, window_hashes
+from pitwall.llm.words import Words, split_words, utf8, window_hashes
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 8
@@ -55,6 +55,22 @@ _KNOWN = _hashes(VOCABULARY)[_ORDER]
 _IN_LANGUAGE = np.array([[w in COMMON_WORDS[lang] for lang in LANGUAGES] for w in VOCABULARY], dtype=np.int64)
 
 
+def common_words(words: Words) -> np.ndarray:
+    """How often each word of ``VOCABULARY`` occurs in each text; the words must be hashed without case."""
+    place = np.minimum(np.searchsorted(_KNOWN, words.hashes), len(_KNOWN) - 1)
+    hit = np.flatnonzero(_KNOWN[place] == words.hashes)
+    text = np.searchsorted(words.first, hit, "right") - 1
+    count = len(words.first) - 1
+    flat = np.bincount(text * len(VOCABULARY) + _ORDER[place[hit]], minlength=count * len(VOCABULARY))
+    return flat.reshape(count, len(VOCABULARY))
+
+
+def nearest_language(words: Words) -> np.ndarray:
+    """Number of the language with the most common words in each text, -1 without any."""
+    votes = common_words(words) @ _IN_LANGUAGE
+    return np.where(votes.max(axis=1) > 0, votes.argmax(axis=1), -1)
+
+
 def repeated_words(words: list[bytes], hashes: np.ndarray) -> int:
     """Number of words that lie in a run of ``WINDOW`` words found twice or more in the text."""
     windows = window_hashes(hashes, WINDOW)
@@ -84,29 +100,25 @@ def measure(texts: pa.Array) -> pa.Array:
     """What the rules need to know of each text, as ``MEASURES`` names it."""
     data, offsets = utf8(texts)
     found = split_words(data, offsets)
-    lowered = split_words(data, offsets, ignore_case=True).hashes
+    lowered = split_words(data, offsets, ignore_case=True)
     count = len(texts)
     starts_character = (data & 0xC0) != 0x80
     characters = np.concatenate([[0], np.cumsum(starts_character)])
     per_word = np.concatenate([[0], np.cumsum(characters[found.ends] - characters[found.starts])])
     classes = np.zeros((count, len(CLASSES)), dtype=np.int64)
-    common = np.zeros((count, len(VOCABULARY)), dtype=np.int64)
+    common = common_words(lowered)
     lines, repeats = np.zeros(count, np.int64), np.zeros(count, np.int64)
-    place = np.minimum(np.searchsorted(_KNOWN, lowered), len(_KNOWN) - 1)
-    known = _KNOWN[place] == lowered
     for i in range(count):
         low, high = offsets[i], offsets[i + 1]
         first, last = found.first[i], found.first[i + 1]
         text = data[low:high]
         classes[i] = np.bincount(_CLASS[text[starts_character[low:high]]], minlength=len(CLASSES))
-        common[i, _ORDER] = np.bincount(place[first:last][known[first:last]], minlength=len(VOCABULARY))
         raw = text.tobytes()
         lines[i] = repeated_lines(raw)
         if last - first > WINDOW:
             repeats[i] = repeated_words(raw.split(), found.hashes[first:last])
-    by_language = common @ _IN_LANGUAGE
     others = (np.diff(found.first) - common.sum(axis=1))[:, None]
-    language = np.where(by_language.max(axis=1) > 0, by_language.argmax(axis=1), -1)
+    language = nearest_language(lowered)
     lists = lambda rows: pa.FixedSizeListArray.from_arrays(pa.array(rows.ravel()), rows.shape[1]).cast(pa.list_(pa.int64()))
     names = pa.array([LANGUAGES[k] if k >= 0 else None for k in language], pa.string())
     columns = [np.diff(found.first), per_word[found.first[1:]] - per_word[found.first[:-1]],
