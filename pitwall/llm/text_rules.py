@@ -43,6 +43,7 @@ for _name, _bytes in {
     "sentence marks": b".,;:'", "symbols": SYMBOLS, "other letters": range(0xC0, 0x100),
 }.items():
     _CLASS[list(_bytes)] = CLASSES.index(_name)
+_CLASS[0x80:0xC0] = len(CLASSES)
 
 
 def _hashes(words: list[str]) -> np.ndarray:
@@ -65,6 +66,16 @@ def common_words(words: Words) -> np.ndarray:
     return flat.reshape(count, len(VOCABULARY))
 
 
+def character_classes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Number of characters of each of ``CLASSES`` in each text."""
+    out = np.zeros((len(offsets) - 1, len(CLASSES)), dtype=np.int64)
+    for i in range(len(out)):
+        text = data[offsets[i]: offsets[i + 1]]
+        # The second and later bytes of a character have no class.
+        out[i] = np.bincount(_CLASS[text], minlength=len(CLASSES) + 1)[: len(CLASSES)]
+    return out
+
+
 def nearest_language(words: Words) -> np.ndarray:
     """Number of the language with the most common words in each text, -1 without any."""
     votes = common_words(words) @ _IN_LANGUAGE
@@ -105,15 +116,13 @@ def measure(texts: pa.Array) -> pa.Array:
     starts_character = (data & 0xC0) != 0x80
     characters = np.concatenate([[0], np.cumsum(starts_character)])
     per_word = np.concatenate([[0], np.cumsum(characters[found.ends] - characters[found.starts])])
-    classes = np.zeros((count, len(CLASSES)), dtype=np.int64)
+    classes = character_classes(data, offsets)
     common = common_words(lowered)
     lines, repeats = np.zeros(count, np.int64), np.zeros(count, np.int64)
     for i in range(count):
         low, high = offsets[i], offsets[i + 1]
         first, last = found.first[i], found.first[i + 1]
-        text = data[low:high]
-        classes[i] = np.bincount(_CLASS[text[starts_character[low:high]]], minlength=len(CLASSES))
-        raw = text.tobytes()
+        raw = data[low:high].tobytes()
         lines[i] = repeated_lines(raw)
         if last - first > WINDOW:
             repeats[i] = repeated_words(raw.split(), found.hashes[first:last])
