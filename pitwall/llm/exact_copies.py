@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.storage import stored_side
+
 SPACES = r"[\x20\x09-\x0D]+"
 
 
@@ -45,6 +47,7 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents whose text repeats that of a smaller id."""
-    keep = mark_copies(docs, id_col, text_col).where("kept").select(F.col(id_col).alias("_kept_id")).distinct()
-    return docs.join(keep, F.col(id_col).eqNullSafe(F.col("_kept_id"))).drop("_kept_id")
+    """``docs`` without the documents whose text repeats that of a smaller id.
+    Equal rows with the same id stay together."""
+    copies = mark_copies(docs, id_col, text_col).where(~F.col("kept")).select(F.col(id_col).alias("_copy")).distinct()
+    return docs.join(stored_side(copies, "exact-copies"), F.col(id_col).eqNullSafe(F.col("_copy")), "left_anti")

@@ -21,7 +21,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.llm.storage import stored
+from pitwall.llm.storage import stored, stored_side
 from pitwall.llm.words import WORD_PATTERN
 
 WEIGHTS = (5, 2, 1)
@@ -210,4 +210,5 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataF
     pieces = mix_sources(docs, id_col, **options)
     used = pieces.where("words > 0").groupBy(F.col(id_col).alias("_used"), "round", "size").agg(F.sum("words").alias("n"))
     used = used.where(F.col("n") * 2 >= F.col("size")).select("_used", "round")
+    used = stored_side(used, "mix-documents")
     return docs.join(used, F.col(id_col).eqNullSafe(F.col("_used"))).drop("_used", "round")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.components import connected_components
-from pitwall.llm.storage import stored
+from pitwall.llm.storage import stored, stored_side
 from pitwall.llm.words import mix, split_words, utf8, window_hashes
 
 RUN_WORDS = 5
@@ -203,7 +203,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         lambda k: F.when(F.col("blocks") == 1, F.struct("component", F.lit(0).alias("i"), F.lit(0).alias("j"))).otherwise(
             F.struct("component", F.least(own, k + F.when(k >= own, 1).otherwise(0)).alias("i"),
                      F.greatest(own, k + F.when(k >= own, 1).otherwise(0)).alias("j"))))).alias("work"))
-    work = work.withColumn("work", F.xxhash64("work.component", "work.i", "work.j"))
+    work = stored_side(work.withColumn("work", F.xxhash64("work.component", "work.i", "work.j")), "near-work")
     tasks = max(1, work.count() // (2 * BLOCK))
     links = rows.join(work, "id").withColumn("task", F.pmod("work", F.lit(tasks))).groupBy("task").applyInArrow(
         _compare, "a long, b long")
@@ -218,5 +218,5 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document left of each group of near-duplicates."""
-    keep = near_copies(docs, id_col, text_col).where("kept").select(F.col(id_col).alias("_kept_id")).distinct()
-    return docs.join(keep, F.col(id_col).cast("long").eqNullSafe(F.col("_kept_id"))).drop("_kept_id")
+    copies = near_copies(docs, id_col, text_col).where(~F.col("kept")).select(F.col(id_col).alias("_copy")).distinct()
+    return docs.join(stored_side(copies, "near-copies"), F.col(id_col) == F.col("_copy"), "left_anti")

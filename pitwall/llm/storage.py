@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from pitwall.sources.store import new_run_id, work_root
+from pitwall.sources.tables import checked_broadcast
+
+#: Stored tables up to this size may be sent to every executor; larger ones are joined by a shuffle.
+MOST_BROADCAST_BYTES = 8 << 20
 
 
 def shared_folder(spark, label: str) -> str:
@@ -18,3 +22,9 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = shared_folder(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_side(df: DataFrame, label: str) -> DataFrame:
+    """Store the narrow side of a join with whole documents. While its files are
+    small, the documents need not be shuffled for the join."""
+    return checked_broadcast(stored(df, label), 0, MOST_BROADCAST_BYTES)
