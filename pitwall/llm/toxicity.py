@@ -23,7 +23,7 @@ from pitwall.llm.training import labelled_texts
 from pitwall.llm.words import split_words, utf8
 
 #: Bound on the labelled documents that a model is fitted on.
-MOST_TRAINING_DOCUMENTS = 12_000
+MOST_TRAINING_DOCUMENTS = 8000
 THRESHOLD = 0.7
 DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
@@ -32,6 +32,7 @@ EPOCHS = 6
 HASH_BITS = 24
 #: Toxic documents that a language needs in the check rows for a threshold of its own.
 LEAST_POSITIVES = 10
+_BLOCK_WORDS = 1 << 17
 
 # ASCII other than letters and digits separates words here.
 _LETTERS = np.arange(256, dtype=np.uint8)
@@ -65,30 +66,30 @@ class ToxicityModel:
         place = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
         return np.where(self.known[place] == hashes, place, len(self.known))
 
-    def answers(self, rows: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Strongest answer of each filter in each text that has words, and its place (for single texts)."""
-        strongest, places = [], []
-        for weights in self.filters:
-            width = len(weights)
-            table = np.einsum("vd,kdf->kvf", self.embedding, weights)
-            # A text is followed by as many empty words as the widest filter reaches.
-            answer = sum(table[k][rows[k: len(rows) - max(WIDTHS) + 1 + k]] for k in range(width))
-            strongest.append(np.maximum.reduceat(answer, first, axis=0))
-            places.append(answer.argmax(axis=0) if len(first) == 1 else None)
-        return np.hstack(strongest), places
-
     def logits(self, hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """One number per text; a text without words gets the lowest that any text can get."""
-        pad = max(WIDTHS) - 1
-        counts = np.diff(first)
+        """One number per text, from its strongest answer to each filter; NaN for a text without words."""
+        reach, counts = max(WIDTHS) - 1, np.diff(first)
         spoken = np.flatnonzero(counts)
+        starts = first[spoken]
+        strongest = np.full((len(spoken), FILTERS * len(WIDTHS)), -np.inf)
+        tables = [np.einsum("vd,df->vf", self.embedding, w).astype(np.float32) for weights in self.filters for w in weights]
+        places = [n * FILTERS for n, width in enumerate(WIDTHS) for _ in range(width)]
+        offsets = [k for width in WIDTHS for k in range(width)]
+        # Blocks bound the memory for any number and length of texts.
+        for low in range(0, len(hashes), _BLOCK_WORDS):
+            high = min(low + _BLOCK_WORDS, len(hashes))
+            begin, end = np.searchsorted(starts, low, "right") - 1, np.searchsorted(starts, high)
+            rows = np.append(self.rows(hashes[low: high + reach]), np.full(reach, len(self.known)))
+            last = np.repeat(first[spoken[begin:end] + 1], np.diff(np.append(np.maximum(starts[begin:end], low), high))) - low
+            answers = np.zeros((high - low, strongest.shape[1]), dtype=np.float32)
+            for table, place, k in zip(tables, places, offsets):
+                at = np.arange(k, high - low + k)
+                # Beyond a text's last word lie empty words.
+                answers[:, place: place + FILTERS] += table[np.where(at < last, rows[at], len(self.known))]
+            pooled = np.maximum.reduceat(answers, np.maximum(starts[begin:end] - low, 0), axis=0)
+            strongest[begin:end] = np.maximum(strongest[begin:end], pooled)
         out = np.full(len(counts), np.nan)
-        if len(spoken):
-            gap = np.full(len(hashes) + pad * len(spoken), len(self.known), dtype=np.int64)
-            starts = first[spoken] + pad * np.arange(len(spoken))
-            gap[np.arange(len(hashes)) + pad * np.repeat(np.arange(len(spoken)), counts[spoken])] = self.rows(hashes)
-            pooled, _ = self.answers(gap, starts)
-            out[spoken] = np.maximum(pooled + self.shift, 0) @ self.output + self.bias
+        out[spoken] = np.maximum(strongest + self.shift, 0) @ self.output + self.bias
         return out
 
     def scores(self, texts: pa.Array) -> np.ndarray:
@@ -172,7 +173,9 @@ def _best_threshold(logits: np.ndarray, toxic: np.ndarray) -> float:
 
 def fit(texts: list[str], toxic: list[int], seed: int = 5) -> ToxicityModel | None:
     """Train on three quarters of the texts and set the thresholds on the rest. None without both labels."""
-    hashes, first, language = _words(pa.array(texts, pa.string()))
+    slices = [_words(pa.array(texts[k: k + 500], pa.string())) for k in range(0, max(1, len(texts)), 500)]
+    hashes, language = (np.concatenate([part[k] for part in slices]) for k in (0, 2))
+    first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(part[1]) for part in slices]))])
     toxic = np.asarray(toxic, dtype=float)
     spoken = np.flatnonzero(np.diff(first))
     if len(np.unique(toxic[spoken])) < 2:
