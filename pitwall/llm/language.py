@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.training import bounded_sample
-from pitwall.llm.words import utf8
+from pitwall.llm.words import in_slices, utf8
 
 #: Bound on the labelled documents that a model is fitted on.
 MOST_TRAINING_DOCUMENTS = 4000
@@ -154,7 +154,7 @@ def predict(docs: DataFrame, model: LanguageModel | None, text_col: str = "text"
 
     spoken = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
     kind = "struct<lang:string, score:double, reliable:boolean>"
-    judged = F.arrow_udf(judge, kind)(F.col(text_col)) if model else F.lit(None).cast(kind)
+    judged = F.arrow_udf(in_slices(judge), kind)(F.col(text_col)) if model else F.lit(None).cast(kind)
     return docs.withColumn("_judged", judged).withColumns({
         "lang_pred": F.when(spoken, F.coalesce("_judged.lang", F.lit("und"))).otherwise("und"),
         "score": F.when(spoken, F.coalesce("_judged.score", F.lit(0.0))).otherwise(0.0),

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.components import connected_components
 from pitwall.llm.storage import stored, stored_side
-from pitwall.llm.words import mix, split_words, utf8, window_hashes
+from pitwall.llm.words import mix, slices, split_words, utf8, window_hashes
 
 RUN_WORDS = 5
 PERCENT = 75
@@ -96,7 +96,7 @@ def estimate(left: np.ndarray, right: np.ndarray, sizes: tuple[np.ndarray, np.nd
 
 
 def _sketch(batches):
-    for batch in batches:
+    for batch in (b.slice(*part) for b in batches for part in slices(b.column("text"))):
         sets = word_runs(batch.column("text"))
         digests = [s.tobytes() for s in map(lambda r: np.array([r.sum(dtype=np.uint64), mix(r).sum(dtype=np.uint64)]), sets)]
         sketches = [registers(s) if len(s) else np.zeros(REGISTERS, np.int32) for s in sets]

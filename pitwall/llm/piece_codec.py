@@ -12,7 +12,7 @@ the text gives its ids. Results of single words are remembered, up to a bound.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import ahocorasick
 import numpy as np
@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-_REMEMBERED_WORDS = 400_000
-_REMEMBERED_PAIRS = 1_000_000
+_REMEMBERED_WORDS = 200_000
+_REMEMBERED_PAIRS = 500_000
 
 
 class PieceCodec(dict):
@@ -42,10 +42,6 @@ class PieceCodec(dict):
         self.parts: dict[str, tuple[str, str] | None] = {}
         self.unknown = sp.unk_id()
         self.lengths = [len(p) for p in self.pieces]
-        self.automaton = ahocorasick.Automaton()
-        for piece, i in self.ids.items():
-            self.automaton.add_word(piece, (i, len(piece)))
-        self.automaton.make_automaton()
         self.pairs: dict[int, bool] = {}
         self.earlier: dict[str, bytes] = {}
         # Words can be encoded one by one if no piece reaches from one into the next.
@@ -60,6 +56,15 @@ class PieceCodec(dict):
         for value, i in self.byte_ids.items():
             self.output[i] = bytes([value])
 
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton:
+        """Finds every piece in a text; decoding does without it."""
+        found = ahocorasick.Automaton()
+        for piece, i in self.ids.items():
+            found.add_word(piece, (i, len(piece)))
+        found.make_automaton()
+        return found
+
     def merge(self, text: str) -> list[str]:
         """Pieces of a short text by the model's definition."""
         parts = list(text)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.storage import stored
 from pitwall.llm.text_rules import CLASSES, character_classes, common_words
-from pitwall.llm.words import split_words, utf8
+from pitwall.llm.words import in_slices, split_words, utf8
 
 THRESHOLD = 0.3
 FEATURES = 200
@@ -128,7 +128,7 @@ def measured(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
         rows = statistics(texts)
         return pa.FixedSizeListArray.from_arrays(pa.array(rows.ravel()), rows.shape[1]).cast(pa.list_(pa.float64()))
 
-    return stored(docs.select(id_col, F.arrow_udf(measure, "array<double>")(text_col).alias("statistics")), "quality-statistics")
+    return stored(docs.select(id_col, F.arrow_udf(in_slices(measure), "array<double>")(text_col).alias("statistics")), "quality-statistics")
 
 
 def train(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.storage import stored
-from pitwall.llm.words import Words, split_words, utf8, window_hashes
+from pitwall.llm.words import Words, in_slices, split_words, utf8, window_hashes
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 8
@@ -182,7 +182,7 @@ def judge_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     empty table gives an empty result.
     """
     measured = stored(
-        docs.select(F.col(id_col).alias("_id"), F.arrow_udf(measure, MEASURES)(F.col(text_col)).alias("m")).select("_id", "m.*"), "text-measures")
+        docs.select(F.col(id_col).alias("_id"), F.arrow_udf(in_slices(measure), MEASURES)(F.col(text_col)).alias("m")).select("_id", "m.*"), "text-measures")
     sums = lambda name, size: F.array(*[F.sum(F.col(name)[k]) for k in range(size)])
     # One row for each language of COMMON_WORDS, and one for texts of no known language.
     totals = measured.groupBy("near_lang").agg(sums("classes", len(CLASSES)), sums("common", len(VOCABULARY) + 1)).collect()

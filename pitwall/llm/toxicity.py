@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.text_rules import LANGUAGES, nearest_language
 from pitwall.llm.training import labelled_texts
-from pitwall.llm.words import split_words, utf8
+from pitwall.llm.words import in_slices, split_words, utf8
 
 #: Bound on the labelled documents that a model is fitted on.
 MOST_TRAINING_DOCUMENTS = 8000
@@ -213,7 +213,7 @@ def toxicity(text: Column, model: ToxicityModel | None) -> Column:
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(model.scores(texts), pa.float64())
 
-    return F.arrow_udf(score, "double")(text)
+    return F.arrow_udf(in_slices(score), "double")(text)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel | None, text_col: str = "text") -> DataFrame:

@@ -62,6 +62,27 @@ def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]: offsets[-1]], offsets - offsets[0]
 
 
+def slices(texts: pa.Array, most_bytes: int = 1 << 21):
+    """Start and length of runs of rows that hold about ``most_bytes`` of text each, to bound a task's memory."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + most_bytes, "right")))
+        yield start, stop - start
+        start = stop
+
+
+def in_slices(function):
+    """``function`` of a text column, applied to a few megabytes of text at a time."""
+
+    def apply(texts: pa.Array) -> pa.Array:
+        parts = [function(texts.slice(*part)) for part in slices(texts)]
+        return pa.concat_arrays(parts) if parts else function(texts)
+
+    return apply
+
+
 @dataclass
 class Words:
     """Words of a batch of texts, in order. ``first[i]:first[i + 1]`` are those of text i."""
