@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-_REMEMBERED_WORDS = 200_000
-_REMEMBERED_PAIRS = 500_000
+_REMEMBERED_WORDS = 100_000
+_REMEMBERED_PAIRS = 300_000
 
 
 class PieceCodec(dict):

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 #: The same words as a regular expression for Spark SQL.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
-_BLOCK_BYTES = 1 << 21
+_BLOCK_BYTES = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _SPACE = np.zeros(256, dtype=bool)
@@ -62,7 +62,7 @@ def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]: offsets[-1]], offsets - offsets[0]
 
 
-def slices(texts: pa.Array, most_bytes: int = 1 << 21):
+def slices(texts: pa.Array, most_bytes: int = 1 << 20):
     """Start and length of runs of rows that hold about ``most_bytes`` of text each, to bound a task's memory."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
