@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Day and month of one or two digits, a four-digit year, nothing else.
-DMY_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+DMY_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 # Lap time text: minutes:seconds.millis, or hours:minutes:seconds.millis.
-LAP_MINUTES_PATTERN = r"^([0-9]+):([0-9]{2})\.([0-9]{3})$"
-LAP_HOURS_PATTERN = r"^([0-9]+):([0-9]{2}):([0-9]{2})\.([0-9]{3})$"
+LAP_MINUTES_PATTERN = r"^([0-9]{1,9}):([0-9]{2})\.([0-9]{3})\z"
+LAP_HOURS_PATTERN = r"^([0-9]{1,9}):([0-9]{2}):([0-9]{2})\.([0-9]{3})\z"
 # Integer text, as stored for a finisher's total race time.
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+\z"
+# A decimal number, without the type letters, hexadecimal forms and names that casts accept too.
+DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 # Prime modulus and multipliers of the portable split hash.
 SPLIT_MODULUS = 1000003
@@ -31,15 +33,16 @@ def col_of(c: Column | str) -> Column:
 
 
 def to_double(c: Column | str) -> Column:
-    """Text or number as a double; unreadable text gives NULL."""
-    return col_of(c).try_cast("double")
+    """Decimal text as a double; other text gives NULL."""
+    c = col_of(c)
+    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
 
 
 def clean_measure(c: Column | str, token: str = "NA", fill: float = -1.0) -> Column:
     """Text measure as a double: ``token`` becomes ``fill``, numbers are read,
     other text gives NULL and NULL stays NULL, so NULL and the token differ."""
     c = col_of(c)
-    return F.when(c == F.lit(token), F.lit(float(fill))).otherwise(c.try_cast("double"))
+    return F.when(c == F.lit(token), F.lit(float(fill))).otherwise(to_double(c))
 
 
 def parse_dmy_date(c: Column | str) -> Column:
@@ -80,7 +83,7 @@ def lap_time_ms(c: Column | str) -> Column:
     c = col_of(c)
 
     def part(pattern: str, idx: int) -> Column:
-        return F.regexp_extract(c, pattern, idx).cast("bigint")
+        return F.regexp_extract(c, pattern, idx).try_cast("bigint")
 
     minutes = (part(LAP_MINUTES_PATTERN, 1) * 60 + part(LAP_MINUTES_PATTERN, 2)) * 1000 + part(
         LAP_MINUTES_PATTERN, 3

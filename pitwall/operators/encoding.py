@@ -107,56 +107,25 @@ def one_hot_array(position: Column, width: int) -> Column:
     )
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+def indicator_vectors(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Add ``<column>_indicators``, a sparse 0/1 vector with one slot per distinct
+    value, for each column; and the table that names the slots
+    (``column``, ``value``, ``frequency``, ``index``).
 
-
-def vocabularies(df: DataFrame, columns: Sequence[str], max_size: int = DEFAULT_MAX_VOCABULARY) -> dict[str, list[str]]:
-    """Distinct non-NULL text values of several columns, each in binary
-    order, from one capped job. Raises ``VocabularyTooLarge`` when a column
-    has more than ``max_size`` values."""
-    pairs = df.select(
-        F.inline(
-            F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns])
-        )
-    ).where(F.col("value").isNotNull()).distinct()
-    limit = len(columns) * (max_size + 1)
-    rows = pairs.limit(limit).collect()
-    found: dict[str, list[str]] = {c: [] for c in columns}
-    for r in rows:
-        found[r["column"]].append(r["value"])
-    too_big = [c for c, v in found.items() if len(v) > max_size]
-    if too_big or len(rows) >= limit:
-        raise VocabularyTooLarge(f"more than {max_size} distinct values in {too_big or list(columns)}")
-    # Python orders text by code point, which is the UTF-8 byte order Spark uses.
-    return {c: sorted(v) for c, v in found.items()}
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def indicator_columns(df: DataFrame, columns: Sequence[str], max_size: int = DEFAULT_MAX_VOCABULARY) -> DataFrame:
-    """Add one 0/1 column ``<column>_<value>`` per distinct value of each column.
-
-    Each row's slot comes from one join with the capped vocabulary (a
-    bounded broadcast), and the indicator block is one projection of integer
-    comparisons, handed to Spark as SQL expressions in a single call.
+    No number of values is too large: values are indexed and joined as tables.
+    A NULL has a slot of its own.
     """
-    spark = df.sparkSession
-    vocab = vocabularies(df, columns, max_size)
+    slots = category_index(df, columns)
     staged = df
-    exprs = []
     for c in columns:
-        slot, key = f"_{c}_slot", f"_{c}_value"
-        table = spark.createDataFrame(
-            [(v, i) for i, v in enumerate(vocab[c])], f"{key} string, {slot} int"
-        )
-        staged = staged.join(F.broadcast(table), F.col(c).cast("string") == F.col(key), "left").drop(key)
-        exprs += [
-            f"CAST(coalesce({slot} = {i}, false) AS INT) AS {_quoted(f'{c}_{v}')}" for i, v in enumerate(vocab[c])
-        ]
-    return staged.selectExpr(*[_quoted(c) for c in df.columns], *exprs)
+        own = slots.where(F.col("column") == F.lit(c)).select(
+            F.col("value").alias(f"_{c}_value"), F.col("index").cast("double").alias(f"_{c}_slot"))
+        staged = staged.join(own, F.col(c).cast("string").eqNullSafe(F.col(f"_{c}_value"))).drop(f"_{c}_value")
+    names = [f"_{c}_slot" for c in columns]
+    if df.isEmpty():
+        return staged.withColumnsRenamed(dict(zip(names, [f"{c}_indicators" for c in columns]))), slots
+    encoder = OneHotEncoder(inputCols=names, outputCols=[f"{c}_indicators" for c in columns], dropLast=False)
+    return encoder.fit(staged).transform(staged).drop(*names), slots
 
 
 @dataclass

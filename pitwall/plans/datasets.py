@@ -18,7 +18,7 @@ from pitwall.operators.encoding import (
     OneHotFeatures,
     category_index,
     collect_vocabulary,
-    indicator_columns,
+    indicator_vectors,
     lookup,
     one_hot_array,
     vocabulary,
@@ -253,16 +253,17 @@ def category_vocabulary(tables: RacingTables, max_size: int = DEFAULT_MAX_VOCABU
     return vocabulary(pit_feature_rows(tables, False), "nationality", max_size)
 
 
-# Race indicators grow with the archive; past this many distinct values a
-# column-per-value table stops being useful and the job refuses to build it.
-MAX_INDICATOR_VALUES = 10_000
+@racing_job
+def pit_indicator_columns(tables: RacingTables) -> DataFrame:
+    """Pit rows with a sparse vector of 0/1 indicators for each of nationality,
+    race, circuit and stop count; ``indicator_slots`` names the slots."""
+    return indicator_vectors(pit_feature_rows(tables, False), PIT_INDICATOR_COLUMNS)[0]
 
 
 @racing_job
-def pit_indicator_columns(tables: RacingTables, max_size: int = MAX_INDICATOR_VALUES) -> DataFrame:
-    """Pit rows with one 0/1 column per distinct nationality, race, circuit
-    and stop count (each vocabulary refused above ``max_size``)."""
-    return indicator_columns(pit_feature_rows(tables, False), PIT_INDICATOR_COLUMNS, max_size)
+def indicator_slots(tables: RacingTables) -> DataFrame:
+    """Which value each slot of the pit indicators stands for."""
+    return indicator_vectors(pit_feature_rows(tables, False), PIT_INDICATOR_COLUMNS)[1]
 
 
 def pit_classes(tables: RacingTables, rows: DataFrame | None = None) -> list[int]:

@@ -38,13 +38,16 @@ LEGACY_RACE_BLOCK = 4096
 
 @racing_job
 def load_racing_tables(tables: RacingTables) -> DataFrame:
-    """One row per table: stored rows (exact repeats included) and declared columns."""
+    """One row per table: stored rows (exact repeats included) and declared columns.
+    A value that cannot take its column's declared type fails the job."""
     parts = []
     for name, schema in RACING_SCHEMAS.items():
+        # A plain count reads no column; counting their values checks the columns that change type.
+        counts = [F.count(F.lit(1)), F.lit(0), *[F.count(f"`{c}`") for c in tables.converted_columns(name)]]
         parts.append(
             tables.table(name).agg(
                 F.lit(name).alias("table"),
-                F.count(F.lit(1)).cast("bigint").alias("row_count"),
+                F.greatest(*counts).cast("bigint").alias("row_count"),
                 F.lit(len(schema.fields)).cast("int").alias("column_count"),
             )
         )

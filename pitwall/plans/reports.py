@@ -8,7 +8,6 @@ scalar subquery rather than a join with a one-row table.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -319,11 +318,9 @@ def result_checks(tables: RacingTables) -> DataFrame:
     """One row per stored resultId with its stored row count and failed checks."""
     per_result = tables.race_results.groupBy("resultId").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.first("raceId").alias("raceId"),
-        F.first("driverId").alias("driverId"),
-        F.first("statusId").alias("statusId"),
-        F.first("milliseconds").alias("milliseconds"),
-    )
+        # Rows with the same resultId are copies of each other.
+        F.first(F.struct(*tables.race_results.columns)).alias("row"),
+    ).select("rows", "row", "row.resultId", "row.raceId", "row.driverId", "row.statusId", "row.milliseconds")
     known_race = tables.races.select("raceId", F.lit(True).alias("_race"))
     known_driver = tables.drivers.select("driverId", F.lit(True).alias("_driver"))
     known_status = tables.status_codes.select("statusId", F.lit(True).alias("_status"))
@@ -350,28 +347,21 @@ def result_checks(tables: RacingTables) -> DataFrame:
 def results_validation(tables: RacingTables) -> DataFrame:
     """Failed checks per stored resultId: repeat, unknown race, driver or code,
     or unreadable milliseconds. Writes results that pass every check but
-    ``repeat``, once each, to a clean results table and failing ids with
-    their reasons to a quarantine table."""
+    ``repeat``, once each, to a clean results table and every failing row with
+    its reasons to a quarantine table."""
     store = tables.store
-    # Both outputs come from one evaluation of the checks.
-    checks = result_checks(tables).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        store.write(clean_results_table(tables, checks), "results_clean", final=True)
-        quarantine = checks.select(
-            "resultId", F.explode("reasons").alias("reason"), F.col("rows").cast("bigint")
-        )
-        return store.write(quarantine, "results_quarantine", final=True)
-    finally:
-        checks.unpersist()
+    # Both outputs come from the stored outcome of one pass over the results.
+    checks = store.write(result_checks(tables).select("resultId", "rows", "row", "reasons"), "results_checked", final=True)
+    store.write(clean_results_table(tables, checks), "results_clean", final=True)
+    failed = checks.where(F.size("reasons") > 0)
+    quarantine = store.write(failed.select("row.*", "reasons", "rows"), "results_quarantine", final=True)
+    return quarantine.select("resultId", F.explode("reasons").alias("reason"), F.col("rows").cast("bigint"))
 
 
 def clean_results_table(tables: RacingTables, checks: DataFrame | None = None) -> DataFrame:
     """Results that pass every check but ``repeat``, one row per resultId."""
     checks = checks if checks is not None else result_checks(tables)
-    passing = checks.where(
-        F.size(F.array_remove("reasons", "repeat")) == 0
-    ).select("resultId")
-    return distinct_results(tables).join(passing, "resultId", "left_semi")
+    return checks.where(F.size(F.array_remove("reasons", "repeat")) == 0).select("row.*")
 
 
 # ---------------------------------------------------------------------------

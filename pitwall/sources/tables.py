@@ -84,15 +84,30 @@ def read_table(
     column order in the file does not matter and ``NA`` tokens survive in
     text columns.
     """
-    schema = schema or RACING_SCHEMAS[name]
+    return conform(stored_table(spark, root, name, fmt), schema or RACING_SCHEMAS[name], name)
+
+
+def stored_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Table ``name`` as it is stored, before any column takes its declared type."""
     path = table_path(root, name, fmt)
     if fmt == "parquet":
-        raw = spark.read.parquet(path)
-    elif fmt == "csv":
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    else:
-        raise ValueError(f"unsupported format {fmt!r}")
-    return conform(raw, schema, name)
+        return spark.read.parquet(path)
+    if fmt == "csv":
+        return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raise ValueError(f"unsupported format {fmt!r}")
+
+
+def files_signature(spark: SparkSession, path: str) -> str:
+    """Names, sizes and change times of all files below ``path``; empty when it is absent."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return ""
+    files, found = fs.listFiles(folder, True), []
+    while files.hasNext():
+        file = files.next()
+        found.append(f"{file.getPath().getName()}:{file.getLen()}:{file.getModificationTime()}")
+    return ",".join(sorted(found))
 
 
 def stored_bytes(spark: SparkSession, df: DataFrame) -> int | None:
@@ -190,12 +205,21 @@ class RacingTables:
             self._memo["_store"] = TableStore.under_checkpoint_dir(self.spark, "pitwall", self.fingerprint)
         return self._memo["_store"]
 
+    def converted_columns(self, name: str) -> list[str]:
+        """Columns of a table that are stored with another type than the declared one."""
+        stored = dict(stored_table(self.spark, self.root, name, self.fmt).dtypes)
+        return [f.name for f in RACING_SCHEMAS[name].fields if stored.get(f.name) != f.dataType.simpleString()]
+
     @property
     def fingerprint(self) -> str:
-        """Short stable id of the source folder and the library version,
-        used to name stored outputs."""
-        key = f"{self.root}|{self.fmt}|{code_fingerprint()}"
-        return hashlib.sha1(key.encode()).hexdigest()[:12]
+        """Short id of the source files and the library version, used to name
+        stored outputs. Outputs made before a file was added or changed are
+        therefore never reused, and a stopped run resumes only on equal files."""
+        if "_fingerprint" not in self._memo:
+            files = [files_signature(self.spark, table_path(self.root, n, self.fmt)) for n in sorted(RACING_SCHEMAS)]
+            key = "|".join([self.root, self.fmt, code_fingerprint(), *files])
+            self._memo["_fingerprint"] = hashlib.sha1(key.encode()).hexdigest()[:12]
+        return self._memo["_fingerprint"]
 
 
 def as_tables(spark_or_tables: SparkSession | RacingTables, data_dir: str | None) -> RacingTables:
