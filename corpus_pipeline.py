@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.llm import exact_copies, jobs, mixing, near_copies, piece_codec, toxicity
-from pitwall.llm.storage import stored
+from pitwall.llm.storage import read_texts, stored
 from pitwall.sources.tables import table_path
 
 
@@ -51,7 +51,7 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents of ``folder``, storing the outcome of each."""
-    docs = spark.read.parquet(table_path(folder, "documents"))
+    docs = read_texts(spark, table_path(folder, "documents"))
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, folder), f"pipeline-{name.replace(' ', '-')}")
     return docs

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from pitwall.llm import (
     exact_copies, language, mixing, near_copies, piece_codec, quality, text_rules, toxicity, training, url_rules, web_archive,
 )
-from pitwall.llm.storage import shared_folder, stored
+from pitwall.llm.storage import read_texts, shared_folder, stored
 from pitwall.sources.tables import table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+    return read_texts(spark, table_path(folder, name))
 
 
 def piece_model(path: str | None = None) -> bytes:

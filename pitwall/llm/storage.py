@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.sources.store import new_run_id, work_root
 from pitwall.sources.tables import checked_broadcast
@@ -10,6 +10,18 @@ from pitwall.sources.tables import checked_broadcast
 #: Stored tables up to this size may be sent to every executor; larger ones are joined by a shuffle.
 MOST_BROADCAST_BYTES = 8 << 20
 
+#: Rows that Spark hands to Python at a time. Texts can be long, and both sides hold a batch in memory.
+MOST_BATCH_ROWS = 1000
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def read_texts(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table of texts, and keep the session's batches to Python within ``MOST_BATCH_ROWS``."""
+    rows = int(spark.conf.get(_BATCH_ROWS))
+    if not 0 < rows <= MOST_BATCH_ROWS:
+        spark.conf.set(_BATCH_ROWS, str(MOST_BATCH_ROWS))
+    return spark.read.parquet(path)
+
 
 def shared_folder(spark, label: str) -> str:
     """A new folder for one output of this run, which every executor can reach."""
