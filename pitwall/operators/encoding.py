@@ -1,9 +1,8 @@
 """Category encoders fitted on training rows.
 
-Vocabularies are computed by Spark aggregates. Only vocabularies that are
-needed to name feature slots or output columns reach the driver, and those
-are refused above a size cap, so a column whose distinct values grow with
-the data can never be pulled whole into the driver.
+Vocabularies are computed by Spark aggregates. Only values that name the slots
+of a model reach the driver, where the model keeps a weight for each of them.
+All other vocabularies stay tables, or are refused above a size that the caller sets.
 """
 
 from __future__ import annotations
@@ -49,9 +48,8 @@ def ordered_index(df: DataFrame, group: str, order: Sequence[Column], out: str =
     )
 
 
-def category_index(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows ``(column, value, frequency, index)``: every value of each column
-    as text, indexed from 0 by falling frequency, ties by value (binary order)."""
+def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows ``(column, value, frequency)``: every value of each column as text, from one pass."""
     pairs = df.select(
         F.inline(
             F.array(
@@ -62,8 +60,13 @@ def category_index(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             )
         )
     )
-    freq = pairs.groupBy("column", "value").agg(F.count(F.lit(1)).alias("frequency"))
-    ranked = ordered_index(freq, "column", [F.desc("frequency"), F.asc("value")])
+    return pairs.groupBy("column", "value").agg(F.count(F.lit(1)).alias("frequency"))
+
+
+def category_index(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows ``(column, value, frequency, index)``: every value of each column
+    as text, indexed from 0 by falling frequency, ties by value (binary order)."""
+    ranked = ordered_index(value_counts(df, columns), "column", [F.desc("frequency"), F.asc("value")])
     return ranked.select("column", "value", "frequency", "index")
 
 
@@ -152,27 +155,31 @@ class OneHotFeatures:
     def width(self) -> int:
         return len(self.names)
 
-    def fit(self, train: DataFrame, max_size: int = DEFAULT_MAX_VOCABULARY) -> "OneHotFeatures":
-        index = category_index(train, list(self.categorical))
+    def fit(self, train: DataFrame) -> "OneHotFeatures":
+        """Learn the values from one pass over ``train``. A model has one slot, with
+        a name and a weight, for each value, so no more values than slots reach the driver."""
+        counts = value_counts(train, list(self.categorical)).where(F.col("value").isNotNull()).collect()
         for c in self.categorical:
-            self.vocabularies[c] = collect_vocabulary(
-                index.where(F.col("column") == F.lit(c)).select("index", "value"), max_size
-            )
-        indexed = self._indexed(train)
+            own = sorted((-r["frequency"], r["value"]) for r in counts if r["column"] == c)
+            self.vocabularies[c] = [value for _, value in own]
+        # The encoder only needs each column's largest index.
+        largest = train.sparkSession.range(1).select(
+            *[F.lit(float(max(len(known) - 1, 0))).alias(f"_{c}_idx") for c, known in self.vocabularies.items()])
         self.encoder = OneHotEncoder(
             inputCols=[f"_{c}_idx" for c in self.categorical],
             outputCols=[f"_{c}_vec" for c in self.categorical],
             dropLast=True,
             handleInvalid="keep",
-        ).fit(indexed)
+        ).fit(largest)
         return self
 
     def _indexed(self, df: DataFrame) -> DataFrame:
-        cols = {}
-        for c in self.categorical:
-            known = self.vocabularies[c]
-            cols[f"_{c}_idx"] = F.coalesce(lookup(known, c), F.lit(len(known))).cast("double")
-        return df.withColumns(cols)
+        for c, known in self.vocabularies.items():
+            slots = df.sparkSession.createDataFrame(
+                [(v, float(i)) for i, v in enumerate(known)], f"_{c}_value string, _{c}_slot double")
+            df = df.join(F.broadcast(slots), F.col(c).cast("string") == F.col(f"_{c}_value"), "left").withColumn(
+                f"_{c}_idx", F.coalesce(f"_{c}_slot", F.lit(float(len(known))))).drop(f"_{c}_value", f"_{c}_slot")
+        return df
 
     def transform(self, df: DataFrame, out: str = "features") -> DataFrame:
         """Add vector column ``out``."""
@@ -186,7 +193,3 @@ class OneHotFeatures:
     def transform_array(self, df: DataFrame, out: str = "features") -> DataFrame:
         """Add ``out`` as an array of doubles."""
         return self.transform(df, out).withColumn(out, vector_to_array(F.col(out)))
-
-    def slot_names(self, spark) -> DataFrame:
-        """Rows ``(position, feature)`` naming each slot."""
-        return spark.createDataFrame(list(enumerate(self.names)), "position int, feature string")

@@ -90,15 +90,13 @@ class NetworkRun:
     curve: list[tuple[int, float, float | None, float]]
 
 
-def class_indices(train: DataFrame, target: str, max_classes: int = 1000) -> list[int]:
-    """Target values seen in ``train`` by falling count, ties to the smaller value."""
-    rows = (
-        train.groupBy(target).agg(F.count(F.lit(1)).alias("_n"))
-        .orderBy(F.desc("_n"), F.asc(target)).limit(max_classes + 1).collect()
-    )
-    if len(rows) > max_classes:
-        raise ValueError(f"more than {max_classes} target classes")
-    return [int(r[target]) for r in rows]
+def class_indices(train: DataFrame, target: str) -> list[int]:
+    """Target values seen in ``train`` by falling count, ties to the smaller value.
+
+    A network has one output for each, so no more values than outputs reach the driver.
+    """
+    rows = train.groupBy(target).agg(F.count(F.lit(1)).alias("_n")).collect()
+    return [int(r[target]) for r in sorted(rows, key=lambda r: (-r["_n"], r[target]))]
 
 
 def _label_column(classes: list[int], target: str):

@@ -23,6 +23,7 @@ from pitwall.operators.encoding import (
     one_hot_array,
     vocabulary,
 )
+from pitwall.operators.models import class_indices
 from pitwall.plans.base import racing_job
 from pitwall.plans.entries import DEFAULT_RACE_NAME, with_entries
 from pitwall.plans.features import (
@@ -266,25 +267,13 @@ def indicator_slots(tables: RacingTables) -> DataFrame:
     return indicator_vectors(pit_feature_rows(tables, False), PIT_INDICATOR_COLUMNS)[1]
 
 
-def pit_classes(tables: RacingTables, rows: DataFrame | None = None) -> list[int]:
-    """Stop-count classes by falling row count, ties to the smaller count."""
-    rows = rows if rows is not None else pit_feature_rows(tables, False)
-    ordered = (
-        rows.groupBy("N_stop").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), F.asc("N_stop"))
-    )
-    got = ordered.limit(DEFAULT_MAX_VOCABULARY + 1).collect()
-    if len(got) > DEFAULT_MAX_VOCABULARY:
-        raise ValueError("too many stop-count classes")
-    return [int(r["N_stop"]) for r in got]
-
-
 def pit_dataset_rows(tables: RacingTables, max_size: int = DEFAULT_MAX_VOCABULARY) -> DataFrame:
     """Pit split rows with features array, target and target_index."""
 
     def build() -> DataFrame:
         rows = pit_split_rows(tables)
         nations = collect_vocabulary(vocabulary(rows, "nationality", max_size), max_size)
-        classes = pit_classes(tables, rows)
+        classes = class_indices(rows, "N_stop")
         features = F.concat(
             F.array(*[F.col(c).cast("double") for c in PIT_NUMERIC]),
             one_hot_array(lookup(nations, "nationality"), len(nations)),

@@ -14,11 +14,11 @@ summed stop ordinals, and whose candidates took lifetime totals and an
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import age_in_years
-from pitwall.operators.pairing import pair_with_events
+from pitwall.operators.pairing import pair_with_dates
 from pitwall.plans.base import racing_job
 from pitwall.plans.entries import (
     DEFAULT_RACE_NAME,
@@ -123,21 +123,19 @@ def race_candidate_rows(tables: RacingTables, circuit: int, year: int, legacy: b
     def build() -> DataFrame:
         targets = target_races(tables, circuit, year)
         if legacy:
-            paired = pair_with_events(career_totals(tables), targets, slice_key="t_raceId")
+            dated = pair_with_dates(career_totals(tables), targets, "t_date")
         else:
             # Finishes per driver and day first: bounded by calendar days per
             # driver, so the pairing never sees one driver's whole result list.
             daily = driver_entries(tables).groupBy("driverId", "date").agg(
                 F.sum("label").alias("_day_finishes")
             )
-            paired = (
-                pair_with_events(
-                    daily, targets, F.col("date") < F.col("t_date"), slice_key="t_raceId"
-                )
-                .groupBy("driverId", "t_raceId", "t_circuitId", "t_year", "t_round", "t_date")
+            dated = (
+                pair_with_dates(daily, targets, "t_date", F.col("date") < F.col("t_date"))
+                .groupBy("driverId", "t_date")
                 .agg(F.sum("_day_finishes").alias("acc_finished"))
             )
-        return _candidate_rows(paired, tables, legacy).select(*CANDIDATE_COLUMNS)
+        return _candidate_rows(dated.join(targets, "t_date"), tables, legacy).select(*CANDIDATE_COLUMNS)
 
     return tables.memo(("race_candidates", circuit, year, legacy), build)
 
@@ -227,6 +225,53 @@ def pit_features_legacy(tables: RacingTables) -> DataFrame:
     return pit_feature_rows(tables, legacy=True)
 
 
+# ---------------------------------------------------------------------------
+# Recent form
+# ---------------------------------------------------------------------------
+
+FORM_DAYS = 365
+
+
+def form_before(entries: DataFrame, key: str) -> DataFrame:
+    """Per ``key`` and race day: results and finishes of the year before and of
+    all time before, and days since the race before.
+
+    Results are summed per day first, so a key has at most one row per
+    calendar day in its window, however many results it has.
+    """
+    daily = entries.groupBy(key, "date").agg(F.count(F.lit(1)).alias("_n"), F.sum("label").alias("_f"))
+    days = daily.withColumn("_day", F.unix_date("date"))
+    history = Window.partitionBy(key).orderBy("_day")
+    year, ever = history.rangeBetween(-FORM_DAYS, -1), history.rangeBetween(Window.unboundedPreceding, -1)
+    return days.select(
+        key, "date",
+        F.coalesce(F.sum("_n").over(year), F.lit(0)).alias("year_results"),
+        F.try_divide(F.sum("_f").over(year).cast("double"), F.sum("_n").over(year)).alias("year_share"),
+        F.try_divide(F.sum("_f").over(ever).cast("double"), F.sum("_n").over(ever)).alias("share"),
+        (F.col("_day") - F.max("_day").over(ever)).cast("int").alias("days_since"),
+    )
+
+
+@racing_job
+def entry_form_features(tables: RacingTables) -> DataFrame:
+    """Form before each entry: the driver's results, finish share and rest days,
+    and the finish shares of the team and of the circuit. Only races of earlier
+    days count; driver and team look back a year, the circuit over all time."""
+    entries = driver_entries(tables).select("resultId", "raceId", "driverId", "constructorId", "circuitId", "date", "label")
+    driver = form_before(entries, "driverId").select(
+        "driverId", "date", F.col("year_results").alias("driver_results"),
+        F.col("year_share").alias("driver_finish_share"), F.col("days_since").alias("days_since_race"))
+    team = form_before(entries, "constructorId").select("constructorId", "date", F.col("year_share").alias("team_finish_share"))
+    circuit = form_before(entries, "circuitId").select("circuitId", "date", F.col("share").alias("circuit_finish_share"))
+    return (
+        entries.join(driver, ["driverId", "date"])
+        .join(team, ["constructorId", "date"])
+        .join(circuit, ["circuitId", "date"])
+        .select("resultId", "raceId", "driverId", "driver_results", "driver_finish_share", "team_finish_share",
+                "circuit_finish_share", "days_since_race")
+    )
+
+
 # ---------------------------------------------------------------------------
 # SQL statements of the same results, used to test the jobs.
 # ---------------------------------------------------------------------------
@@ -297,3 +342,21 @@ PIT_FEATURES_SQL = with_entries(
 PIT_FEATURES_LEGACY_SQL = with_entries(
     _PIT_SELECT.format(src="history_legacy"), f"pit_totals AS ({PIT_STOP_TOTALS_LEGACY_SQL})"
 )
+
+ENTRY_FORM_FEATURES_SQL = with_entries(
+    """
+SELECT e.resultId, e.raceId, e.driverId,
+       (SELECT count(*) FROM teamed d WHERE d.driverId = e.driverId AND d.date < e.date AND d.date >= e.date - 365)
+           AS driver_results,
+       (SELECT avg(label) FROM teamed d WHERE d.driverId = e.driverId AND d.date < e.date AND d.date >= e.date - 365)
+           AS driver_finish_share,
+       (SELECT avg(label) FROM teamed d
+        WHERE d.constructorId = e.constructorId AND d.date < e.date AND d.date >= e.date - 365) AS team_finish_share,
+       (SELECT avg(label) FROM teamed d WHERE d.circuitId = e.circuitId AND d.date < e.date) AS circuit_finish_share,
+       CAST(e.date - (SELECT max(date) FROM teamed d WHERE d.driverId = e.driverId AND d.date < e.date) AS INTEGER)
+           AS days_since_race
+FROM teamed e
+""",
+    "teamed AS (SELECT e.*, r.constructorId FROM driver_entries e "
+    "JOIN (SELECT DISTINCT resultId, constructorId FROM race_results) r ON r.resultId = e.resultId)",
+)

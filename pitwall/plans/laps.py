@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.columns import is_lap_time_text, lap_time_ms
 from pitwall.plans.base import racing_job
-from pitwall.plans.features import distinct_stops, stop_totals
+from pitwall.plans.entries import driver_entries, with_entries
+from pitwall.plans.features import PIT_STOP_TOTALS_SQL, distinct_stops, stop_totals
 from pitwall.sources.tables import RacingTables
 
 LAP_KEY = ["raceId", "driverId", "lap"]
@@ -253,6 +254,41 @@ def lap_pace_by_stint(tables: RacingTables) -> DataFrame:
     )
 
 
+@racing_job
+def race_lap_gaps(tables: RacingTables) -> DataFrame:
+    """Race trace: after every lap, each car's race time, its gap to the leader
+    and its gap to the car ahead. A car has no race time after a lap that is
+    missing or has no time. All windows lie within a race, so the laps are
+    shuffled once."""
+    timed = F.when(F.col("lap") >= 1, F.col("milliseconds"))
+    so_far = Window.partitionBy("raceId", "driverId").orderBy("lap").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    time = F.col("race_time_ms")
+    field = Window.partitionBy("raceId", "lap")
+    faster = field.orderBy("race_time_ms").rangeBetween(Window.unboundedPreceding, -1)
+    raced = clean_laps(tables).select(
+        *LAP_KEY, F.when(F.count(timed).over(so_far) == F.col("lap"), F.sum(timed).over(so_far)).alias("race_time_ms"))
+    return raced.select(
+        "*", (time - F.min(time).over(field)).alias("gap_to_leader_ms"), (time - F.max(time).over(faster)).alias("gap_ahead_ms"))
+
+
+@racing_job
+def stop_strategy_outcomes(tables: RacingTables) -> DataFrame:
+    """Per circuit and number of pit stops: cars, finishes, finish share and mean
+    place of the finishers, over races with recorded stops."""
+    cars = driver_entries(tables).join(distinct_stops(tables).select("raceId"), "raceId", "left_semi").join(
+        stop_totals(tables, legacy=False), ["raceId", "driverId"], "left")
+    finished = F.col("label") == 1
+    return (
+        cars.groupBy("circuitId", F.coalesce("N_stop", F.lit(0)).alias("stops"))
+        .agg(
+            F.count(F.lit(1)).alias("cars"),
+            F.count_if(finished).alias("finishes"),
+            F.avg(F.when(finished, F.col("positionOrder"))).alias("mean_place"),
+        )
+        .select("circuitId", "stops", "cars", "finishes", (F.col("finishes") / F.col("cars")).alias("finish_share"), "mean_place")
+    )
+
+
 # A lap counts as slow for a car when it is this much above the car's own
 # median lap of the race; a lap of the race is a neutralised (safety car)
 # lap when at least this share of the cars on it are slow.
@@ -407,3 +443,30 @@ SELECT t.raceId, t.lap, count(*) AS cars, count(*) FILTER (WHERE t.milliseconds
 FROM timed t JOIN medians m ON m.raceId = t.raceId AND m.driverId = t.driverId
 GROUP BY t.raceId, t.lap
 """
+
+RACE_LAP_GAPS_SQL = f"""WITH {CLEAN_LAPS_CTE.strip()},
+traced AS (
+    SELECT a.raceId, a.driverId, a.lap,
+           CASE WHEN count(b.milliseconds) = a.lap THEN CAST(sum(b.milliseconds) AS BIGINT) END AS race_time_ms
+    FROM clean_laps a LEFT JOIN clean_laps b
+      ON b.raceId = a.raceId AND b.driverId = a.driverId AND b.lap BETWEEN 1 AND a.lap
+    GROUP BY a.raceId, a.driverId, a.lap
+)
+SELECT a.raceId, a.driverId, a.lap, a.race_time_ms, a.race_time_ms - min(b.race_time_ms) AS gap_to_leader_ms,
+       a.race_time_ms - max(b.race_time_ms) FILTER (WHERE b.race_time_ms < a.race_time_ms) AS gap_ahead_ms
+FROM traced a JOIN traced b ON b.raceId = a.raceId AND b.lap = a.lap
+GROUP BY a.raceId, a.driverId, a.lap, a.race_time_ms
+"""
+
+STOP_STRATEGY_OUTCOMES_SQL = with_entries(
+    """
+SELECT e.circuitId, coalesce(s.N_stop, 0) AS stops, count(*) AS cars, count(*) FILTER (WHERE e.label = 1) AS finishes,
+       count(*) FILTER (WHERE e.label = 1) / count(*) AS finish_share,
+       avg(r.positionOrder) FILTER (WHERE e.label = 1) AS mean_place
+FROM driver_entries e JOIN (SELECT DISTINCT resultId, positionOrder FROM race_results) r ON r.resultId = e.resultId
+LEFT JOIN totals s ON s.raceId = e.raceId AND s.driverId = e.driverId
+WHERE e.raceId IN (SELECT raceId FROM pit_stops)
+GROUP BY 1, 2
+""",
+    f"totals AS ({PIT_STOP_TOTALS_SQL})",
+)

@@ -171,3 +171,28 @@ def test_ordered_index_matches_a_full_sort(spark):
         ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))
         expected.update({(g, r[2]): i for i, r in enumerate(ordered)})
     assert got == expected
+
+
+def test_one_hot_has_no_limit_on_values(spark):
+    train = spark.range(1001).select(F.lit(1.0).alias("x"), F.col("id").alias("c"))
+    enc = OneHotFeatures(["x"], {"c": "c"}).fit(train)
+    assert enc.width == 1002
+    rows = enc.transform(train).select("c", "features").collect()
+    assert all(r["features"][1 + enc.vocabularies["c"].index(str(r["c"]))] == 1.0 for r in rows[::50])
+    assert {r["features"].numNonzeros() for r in rows} == {2}
+
+
+def test_any_number_of_target_classes(spark):
+    from pitwall.operators.models import class_indices
+
+    rows = spark.range(1500).unionByName(spark.range(7, 8))
+    assert class_indices(rows, "id") == [7, *[i for i in range(1500) if i != 7]]
+
+
+def test_entities_meet_each_date_once(spark):
+    from pitwall.operators.pairing import pair_with_dates
+
+    events = spark.range(20_000).select(F.date_add(F.lit("2018-01-01"), (F.col("id") % 2).cast("int")).alias("on"))
+    drivers = spark.range(3).select("id", F.lit("2018-01-01").cast("date").alias("date"))
+    assert pair_with_dates(drivers, events, "on").count() == 6
+    assert pair_with_dates(drivers, events, "on", F.col("date") < F.col("on")).count() == 3
