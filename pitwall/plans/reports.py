@@ -21,7 +21,8 @@ from pitwall.plans.entries import (
     labelled_entries,
     with_entries,
 )
-from pitwall.sources.tables import RacingTables
+from pitwall.sources.schemas import CHAMPIONSHIP_RACES
+from pitwall.sources.tables import RacingTables, read_table
 
 UNKNOWN_NATIONALITY = "unknown"
 PENALTY_STATUS = "D"
@@ -309,6 +310,30 @@ def teammate_battles(tables: RacingTables) -> DataFrame:
     )
 
 
+@racing_job
+def points_standings(tables: RacingTables) -> DataFrame:
+    """Championship table after every round: each driver's points so far in the
+    season and place in the standings. Drivers who miss a round stay listed."""
+    championship = read_table(tables.spark, tables.root, "championship_races", tables.fmt, CHAMPIONSHIP_RACES)
+    season = ["championshipId", "year"]
+    scored = (
+        distinct_results(tables).select("raceId", "driverId", "points")
+        .join(tables.races.select("raceId", "year", "round"), "raceId")
+        .join(championship, "raceId")
+        .groupBy(*season, "round", "driverId")
+        .agg(F.sum("points").alias("_scored"))
+    )
+    driver = Window.partitionBy(*season, "driverId").orderBy("round")
+    totals = scored.select(
+        *season, "driverId", F.round(F.sum("_scored").over(driver), 6).alias("points"),
+        F.col("round").alias("_from"), F.lead("round").over(driver).alias("_until"))
+    # A total holds from the round in which it was reached up to the driver's next one.
+    holds = (F.col("round") >= F.col("_from")) & (F.col("_until").isNull() | (F.col("round") < F.col("_until")))
+    table = totals.join(scored.select(*season, "round").distinct(), season).where(holds)
+    standing = F.rank().over(Window.partitionBy(*season, "round").orderBy(F.desc("points"))).cast("bigint")
+    return table.select(*season, "round", "driverId", "points", standing.alias("standing"))
+
+
 # ---------------------------------------------------------------------------
 # Validation and quarantine
 # ---------------------------------------------------------------------------
@@ -538,3 +563,20 @@ WHERE cars > 1
 GROUP BY driverId, year
 """
 )
+
+POINTS_STANDINGS_SQL = """
+WITH scored AS (
+    SELECT c.championshipId, a.year, a.round, r.driverId, r.points
+    FROM (SELECT DISTINCT * FROM race_results) r JOIN races a ON a.raceId = r.raceId
+    JOIN championship_races c ON c.raceId = r.raceId
+),
+totals AS (
+    SELECT n.championshipId, n.year, n.round, s.driverId, round(CAST(sum(s.points) AS DOUBLE), 6) AS points
+    FROM (SELECT DISTINCT championshipId, year, round FROM scored) n JOIN scored s
+      ON s.championshipId = n.championshipId AND s.year = n.year AND s.round <= n.round
+    GROUP BY n.championshipId, n.year, n.round, s.driverId
+)
+SELECT *, 1 + (SELECT count(*) FROM totals b WHERE b.championshipId = a.championshipId AND b.year = a.year
+               AND b.round = a.round AND b.points > a.points) AS standing
+FROM totals a
+"""

@@ -65,6 +65,10 @@ RACING_SCHEMAS: dict[str, T.StructType] = {
 
 RACING_TABLES: tuple[str, ...] = tuple(RACING_SCHEMAS)
 
+# Names the championship of each race. Only championship tables need it, so an
+# archive of a single series may lack it.
+CHAMPIONSHIP_RACES = _schema("raceId bigint, championshipId bigint")
+
 # Tables whose size does not grow with the archive: outcome codes, tracks and
 # teams. Their row bound makes them safe to broadcast into joins.
 FIXED_SIZE_TABLES: dict[str, int] = {

@@ -54,7 +54,7 @@ def odd() -> str:
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in RACING_TABLES:
+    for name in [*RACING_TABLES, "championship_races"]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 
