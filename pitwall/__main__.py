@@ -1,6 +1,6 @@
 """Run one job over an archive folder and print or store its rows.
 
-    python -m pitwall <job> <folder> [--out PATH] [--limit N] [--master URL]
+    python -m pitwall <job> <folder> [--format csv] [--out PATH] [--limit N] [--master URL]
 
 ``<job>`` is a job name such as ``finish_features`` or ``season_finish_trend``;
 ``python -m pitwall --list`` prints them all.
@@ -28,6 +28,7 @@ def main() -> None:
     parser = argparse.ArgumentParser(prog="pitwall", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("folder", nargs="?")
+    parser.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="file format of the tables")
     parser.add_argument("--out", help="write the rows as Parquet to this new folder instead of printing")
     parser.add_argument("--limit", type=int, default=20, help="rows to print")
     parser.add_argument("--master", default=None)
@@ -40,7 +41,7 @@ def main() -> None:
     from pitwall.session import build_session
 
     spark = build_session(master=args.master)
-    df = jobs[args.job](spark, args.folder)
+    df = jobs[args.job](spark, args.folder, fmt=args.format)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
     else:

@@ -106,12 +106,22 @@ def _score_blocks(counts: DataFrame, score: str, blocks: int) -> DataFrame:
 def roc_auc(df: DataFrame, score: str, label: str, blocks: int = 1000) -> DataFrame:
     """Exact ROC area: the chance that a random positive scores above a
     random negative, ties counting half. One row: roc_auc, positives,
-    negatives; roc_auc is NULL when a class is empty."""
+    negatives; roc_auc is NULL when a class is empty. The rows are read once;
+    the cut points and the area both come from the counts per score."""
     rows = df.where(F.col(score).isNotNull() & F.col(label).isNotNull())
     counts = rows.groupBy(F.col(score).alias("_s")).agg(
         F.count_if(F.col(label).cast("double") == 1.0).alias("_pos"),
         F.count_if(F.col(label).cast("double") == 0.0).alias("_neg"),
-    )
+    ).persist()
+    try:
+        area = _area_of_counts(counts, blocks)
+        return df.sparkSession.createDataFrame(area.collect(), area.schema)
+    finally:
+        counts.unpersist()
+
+
+def _area_of_counts(counts: DataFrame, blocks: int) -> DataFrame:
+    """ROC area from positives and negatives (``_pos``, ``_neg``) per score ``_s``."""
     staged = _score_blocks(counts, "_s", blocks)
     within = Window.partitionBy("_block").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
     staged = staged.withColumn("_neg_before", F.coalesce(F.sum("_neg").over(within), F.lit(0)))

@@ -133,7 +133,8 @@ def _curve_point(model, train_rows: DataFrame, val_rows: DataFrame | None, class
     got = {
         r["_part"]: r
         for r in scored.groupBy("_part").agg(
-            F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc"),
+            # A class unseen in training has no label and counts as missed.
+            F.avg(F.col("prediction").eqNullSafe(F.col("label")).cast("double")).alias("acc"),
             F.avg(clipped_log_loss(F.col("true_probability"))).alias("loss"),
         ).collect()
     }

@@ -41,8 +41,8 @@ def blocked_running_sum(
     """
     keys = list(keys)
     part = keys + [block]
-    # One shuffle of the large input, on (entity, block): the block window
-    # and the block totals both reuse it.
+    # Whole rows are shuffled once, on (entity, block). The block totals take a
+    # second, narrow shuffle: keys and sums only, added up before they travel.
     spread = df.repartition(*[F.col(c) for c in part])
 
     upper = Window.currentRow if inclusive else -1
@@ -55,7 +55,7 @@ def blocked_running_sum(
         "_within_block", F.coalesce(F.sum(F.col(value)).over(within), F.lit(0))
     )
 
-    totals = spread.groupBy(*part).agg(F.coalesce(F.sum(F.col(value)), F.lit(0)).alias("_block_total"))
+    totals = df.groupBy(*part).agg(F.coalesce(F.sum(F.col(value)), F.lit(0)).alias("_block_total"))
     earlier_blocks = Window.partitionBy(*keys).orderBy(F.col(block)).rowsBetween(
         Window.unboundedPreceding, -1
     )

@@ -16,14 +16,14 @@ from pitwall.operators import metrics, splits
 from pitwall.operators.encoding import (
     DEFAULT_MAX_VOCABULARY,
     OneHotFeatures,
+    VocabularyTooLarge,
     category_index,
-    collect_vocabulary,
     indicator_vectors,
     lookup,
     one_hot_array,
+    value_counts,
     vocabulary,
 )
-from pitwall.operators.models import class_indices
 from pitwall.plans.base import racing_job
 from pitwall.plans.entries import DEFAULT_RACE_NAME, with_entries
 from pitwall.plans.features import (
@@ -272,13 +272,22 @@ def pit_dataset_rows(tables: RacingTables, max_size: int = DEFAULT_MAX_VOCABULAR
 
     def build() -> DataFrame:
         rows = pit_split_rows(tables)
-        nations = collect_vocabulary(vocabulary(rows, "nationality", max_size), max_size)
-        classes = class_indices(rows, "N_stop")
+        # Both value lists come from one pass over the feature rows.
+        counts = value_counts(rows, ["nationality", "N_stop"]).persist()
+        try:
+            nations = [r["value"] for r in counts.where(F.col("column") == "nationality").limit(max_size + 1).collect()]
+            stops = counts.where(F.col("column") == "N_stop").collect()
+        finally:
+            counts.unpersist()
+        if len(nations) > max_size:
+            raise VocabularyTooLarge(f"nationality has more than {max_size} distinct values")
+        nations.sort()
+        classes = [r["value"] for r in sorted(stops, key=lambda r: (-r["frequency"], int(r["value"])))]
         features = F.concat(
             F.array(*[F.col(c).cast("double") for c in PIT_NUMERIC]),
             one_hot_array(lookup(nations, "nationality"), len(nations)),
         )
-        target_index = lookup([str(c) for c in classes], "N_stop")
+        target_index = lookup(classes, "N_stop")
         return rows.select(
             "resultId", "split", "bucket", features.alias("features"),
             F.col("N_stop").alias("target"), target_index.cast("int").alias("target_index"),

@@ -142,12 +142,15 @@ def race_candidate_rows(tables: RacingTables, circuit: int, year: int, legacy: b
 
 @racing_job
 def race_candidates(
-    tables: RacingTables, circuit: int = TARGET_CIRCUIT, year: int = TARGET_YEAR
+    tables: RacingTables, circuit: int = TARGET_CIRCUIT, year: int = TARGET_YEAR, entrants: DataFrame | None = None
 ) -> DataFrame:
     """Drivers who can be scored for the unrun race(s) at ``circuit`` in ``year``:
     a result before the race and a readable birth date. Finishes before the
-    race, age on race day, nationality (NULL as ``unknown``), label -1."""
-    return race_candidate_rows(tables, circuit, year, legacy=False)
+    race, age on race day, nationality (NULL as ``unknown``), label -1.
+    With ``entrants``, a table holding the ``driverId`` of everyone on the entry
+    list, only they are scored."""
+    rows = race_candidate_rows(tables, circuit, year, legacy=False)
+    return rows if entrants is None else rows.join(entrants.select("driverId"), "driverId", "left_semi")
 
 
 @racing_job
@@ -213,10 +216,15 @@ def pit_feature_rows(tables: RacingTables, legacy: bool) -> DataFrame:
 
 
 @racing_job
-def pit_features(tables: RacingTables) -> DataFrame:
+def pit_features(tables: RacingTables, recorded_only: bool = False) -> DataFrame:
     """Pit-model rows over all seasons: entry features plus N_stop (0 when no
-    stop is recorded). Rows without nationality or age are dropped."""
-    return pit_feature_rows(tables, legacy=False)
+    stop is recorded). Rows without nationality or age are dropped. With
+    ``recorded_only``, so are races without any recorded stop, such as those
+    run before stops were recorded."""
+    rows = pit_feature_rows(tables, legacy=False)
+    if recorded_only:
+        rows = rows.join(distinct_stops(tables).select("raceId"), "raceId", "left_semi").select(rows.columns)
+    return rows
 
 
 @racing_job

@@ -204,14 +204,15 @@ def pit_lap_cost(tables: RacingTables) -> DataFrame:
     cars' other timed laps. Compares, over cars that stopped, the mean time
     of their stop laps with the mean of their remaining laps."""
     laps = clean_laps(tables).where(F.col("milliseconds").isNotNull())
-    stop_laps = distinct_stops(tables).select("raceId", "driverId", "lap").distinct().withColumn(
-        "_stop_lap", F.lit(True)
+    # The stops of a race, a few per car, travel as one row. The join on raceId
+    # then finds the laps partitioned as they are, and so does the grouping.
+    car_lap = F.struct("driverId", "lap")
+    stops = distinct_stops(tables).groupBy("raceId").agg(
+        F.collect_set("driverId").alias("_cars"),
+        F.collect_set(F.when(F.col("lap").isNotNull(), car_lap)).alias("_stops"),
     )
-    cars = stop_laps.select("raceId", "driverId").distinct()
-    tagged = laps.join(cars, ["raceId", "driverId"], "left_semi").join(
-        stop_laps, ["raceId", "driverId", "lap"], "left"
-    )
-    is_stop = F.coalesce(F.col("_stop_lap"), F.lit(False))
+    tagged = laps.join(stops, "raceId").where(F.array_contains("_cars", F.col("driverId")))
+    is_stop = F.array_contains("_stops", car_lap)
     return (
         tagged.groupBy("raceId")
         .agg(
@@ -302,11 +303,12 @@ def safety_car_laps(tables: RacingTables) -> DataFrame:
     median lap of the race, that share, and whether most of the field was
     slow together, which marks a safety-car or red-flag lap."""
     laps = clean_laps(tables).where(F.col("milliseconds").isNotNull())
-    # A car's laps in one race: a group no larger than a race distance.
-    medians = laps.groupBy("raceId", "driverId").agg(F.median("milliseconds").alias("_median"))
-    slow = (F.col("milliseconds") > F.col("_median") * F.lit(SLOW_LAP_FACTOR))
+    # A car's laps in one race: a group no larger than a race distance. Window and
+    # grouping both lie within a race, so the laps are shuffled once.
+    median = F.median("milliseconds").over(Window.partitionBy("raceId", "driverId"))
+    slow = F.col("milliseconds") > F.col("_median") * F.lit(SLOW_LAP_FACTOR)
     per_lap = (
-        laps.join(medians, ["raceId", "driverId"])
+        laps.withColumn("_median", median)
         .groupBy("raceId", "lap")
         .agg(F.count(F.lit(1)).alias("cars"), F.count_if(slow).alias("slow_cars"))
     )

@@ -26,7 +26,6 @@ from pitwall.sources.tables import RacingTables, read_table
 
 UNKNOWN_NATIONALITY = "unknown"
 PENALTY_STATUS = "D"
-LONG_STOP_MS = 60000
 
 
 def _share(part: str, whole: str) -> F.Column:
@@ -302,7 +301,7 @@ def teammate_battles(tables: RacingTables) -> DataFrame:
     return (
         rows.groupBy("driverId", "year")
         .agg(
-            F.count(F.lit(1)).alias("races"),
+            F.count_distinct("raceId").alias("races"),
             F.sum(F.col("_cars") - 1).cast("bigint").alias("teammates_faced"),
             F.sum("_beaten").cast("bigint").alias("teammates_beaten"),
         )
@@ -546,7 +545,7 @@ UNION ALL SELECT resultId, 'bad_milliseconds', n FROM per
 
 TEAMMATE_BATTLES_SQL = with_entries(
     """
-SELECT driverId, year, count(*) AS races, CAST(sum(cars - 1) AS BIGINT) AS teammates_faced,
+SELECT driverId, year, count(DISTINCT raceId) AS races, CAST(sum(cars - 1) AS BIGINT) AS teammates_faced,
        CAST(sum(cars - place) AS BIGINT) AS teammates_beaten,
        CAST(sum(cars - place) AS DOUBLE) / sum(cars - 1) AS beaten_share
 FROM (

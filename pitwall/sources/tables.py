@@ -222,9 +222,9 @@ class RacingTables:
         return self._memo["_fingerprint"]
 
 
-def as_tables(spark_or_tables: SparkSession | RacingTables, data_dir: str | None) -> RacingTables:
+def as_tables(spark_or_tables: SparkSession | RacingTables, data_dir: str | None, fmt: str = "parquet") -> RacingTables:
     if isinstance(spark_or_tables, RacingTables):
         return spark_or_tables
     if data_dir is None:
         raise ValueError("data_dir is required when a SparkSession is given")
-    return RacingTables(spark_or_tables, data_dir)
+    return RacingTables(spark_or_tables, data_dir, fmt)
