@@ -150,6 +150,11 @@ def test_finish_reports_agree_with_the_test_scores(tables):
         assert counted[report["model"]]["predicted_finishers"] == sum(r["prediction"] for r in drivers)
 
 
+def test_comparison_lists_every_model_of_both_tasks(tables):
+    rows = {(r["task"], r["model"]) for r in jobs.model_comparison(tables).collect()}
+    assert rows == {("finish", "logistic"), ("finish", "forest"), ("pit_stops", "deep"), ("pit_stops", "shallow")}
+
+
 def test_pit_networks_report_what_they_trained_on(tables):
     split = {r["resultId"]: r for r in datasets.pit_split_rows(tables).collect()}
     validation = {k for k, r in split.items() if r["split"] == "validation"}
@@ -165,4 +170,4 @@ def test_pit_networks_report_what_they_trained_on(tables):
     assert all(r["test_rows"] == sum(s["split"] == "test" for s in split.values()) for r in refit.values())
     best = [r["network"] for r in pit_model.pit_model_report(tables).collect() if r["best"]]
     assert best == [min(("shallow", "deep"), key=lambda n: refit[n]["test_loss"])]
-    assert jobs.model_comparison(tables).count() == 4
+    assert rows_of(jobs.pit_stop_prediction_run(tables)) == rows_of(pit_model.pit_model_report(tables))
