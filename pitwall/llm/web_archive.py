@@ -107,28 +107,38 @@ def _parse(record: bytes, with_payload: bool) -> dict:
     }
 
 
+def _stated_end(record: bytes) -> int:
+    """Where a record's block ends by its headers."""
+    top = record.find(_RECORD_END.encode())
+    start = top + len(_RECORD_END) if top >= 0 else len(record)
+    return start + int(_headers(record[:start]).get("content-length") or 0)
+
+
 def _records(schema: pa.Schema, with_payload: bool):
+    separator = _NEXT_RECORD.encode()
+
     def read(batches):
         # A payload may hold the text that separates records, so a record is whole only at its stated length.
-        file, pending = None, None
+        # The text source can also miss a separator where a read buffer ends; a piece then holds several records.
+        file, pending, end = None, b"", 0
         for batch in batches:
             out = []
             for path, part in zip(batch.column("file"), batch.column("value")):
                 path, part = path.as_py(), part.as_py()
-                if path != file:
-                    if pending is not None:
+                if path == file and len(pending) < end:
+                    pending += separator + part
+                else:
+                    if pending:
                         out.append(_parse(pending, with_payload))
-                    file, pending = path, None
-                    part = part.removeprefix(b"WARC/1.")
-                if pending is not None:
-                    top, _, rest = pending.partition(b"\r\n\r\n")
-                    if len(rest) < int(_headers(top).get("content-length") or 0):
-                        pending += _NEXT_RECORD.encode() + part
-                        continue
-                    out.append(_parse(pending, with_payload))
-                pending = part
+                    pending = part if path == file else part.removeprefix(b"WARC/1.")
+                    file = path
+                end = _stated_end(pending)
+                while (found := pending.find(separator, end)) >= 0:
+                    out.append(_parse(pending[:found], with_payload))
+                    pending = pending[found + len(separator):]
+                    end = _stated_end(pending)
             yield pa.RecordBatch.from_pylist(out, schema=schema)
-        if pending is not None:
+        if pending:
             yield pa.RecordBatch.from_pylist([_parse(pending, with_payload)], schema=schema)
 
     return read
@@ -145,7 +155,7 @@ def read_records(spark: SparkSession, path: str, with_payload: bool = True) -> D
     text = [pa.string()] * 6 + [pa.int64(), pa.string(), pa.map_(pa.string(), pa.string()), pa.bool_(), pa.binary()]
     names = [part.split()[0] for part in _RECORDS.split(", ")]
     lines = spark.read.schema("value string").option("lineSep", _NEXT_RECORD).text(path)
-    parts = lines.where("value <> ''").select(F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("value"))
+    parts = lines.select(F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("value"))
     return parts.mapInArrow(_records(pa.schema(list(zip(names, text))), with_payload), _RECORDS)
 
 

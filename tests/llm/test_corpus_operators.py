@@ -4,6 +4,7 @@ columns whose names clash with those that operators use."""
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import random
@@ -264,6 +265,27 @@ def test_archive_round_trip(spark, tmp_path):
     assert web_archive.read_records(spark, str(tmp_path / "empty")).count() == 0
 
 
+def test_no_record_is_lost_where_a_read_buffer_ends(spark, tmp_path):
+    # Made-up records. Each file is shifted by one byte, so buffers end at every place between two records.
+    record = "WARC/1.1\r\nWARC-Type: metadata\r\nWARC-Record-ID: {}\r\nContent-Length: {}\r\n\r\n{}\r\n\r\n"
+    end = "\r\n" * 2
+    for shift in range(100):
+        blocks = ["x" * shift + end, *[end] * 1600]
+        with gzip.open(tmp_path / f"{shift}.gz", "wt", newline="", compresslevel=1) as file:
+            file.writelines(record.format(f"{shift}-{k:04d}", len(block), block) for k, block in enumerate(blocks))
+    found = web_archive.read_records(spark, str(tmp_path)).where("complete").select("record_id").distinct()
+    assert found.count() == 100 * 1601
+
+
+def test_payload_of_nothing_but_separators_is_read_back(spark, tmp_path):
+    body = "\r\n\r\nWARC/1." * 100  # made up to look like the starts of records
+    pages = spark.createDataFrame([(1, "http://a.b", body), (2, "http://a.b/c", "x")], "page_id long, url string, html string")
+    web_archive.write_pages(pages, str(tmp_path / "archive"))
+    records = web_archive.read_records(spark, str(tmp_path / "archive")).collect()
+    assert len(records) == 6 and all(r.complete for r in records)
+    assert {bytes(r.payload).decode() for r in records if r.type == "response"} == {body, "x"}
+
+
 def test_captures_follow_links_in_either_direction(spark):
     rows = [("response", "r1", "q1"), ("request", "q1", None), ("metadata", "m1", "q1"), ("response", "r2", None),
             ("request", "q2", "r2"), ("metadata", "m2", "q2"), ("request", "q3", None)]
