@@ -8,6 +8,11 @@ leading zeros and a few bits that follow. Sets that agree in a band of four
 neighbouring registers are candidates, and those whose estimated similarity is
 far too low are dropped. The estimate allows for registers that agree by chance.
 
+In a band, each set meets only the two at its ends. Where one of them is unlike it,
+all sets that met them also meet others on their rarest word runs: two sets that
+share 75% of their runs share one of the rarest quarter, whatever they have in common
+with the rest.
+
 What remains falls into small clusters. Within each, documents are compared on
 their full sets. A large cluster is cut into blocks, and each pair of blocks is
 one piece of work, so no task ever holds the whole cluster; it returns no more
@@ -35,6 +40,12 @@ ZERO_BITS, EXTRA_BITS = 6, 10
 #: five standard errors below the one asked for.
 LEAST_ESTIMATE = 0.55
 BLOCK = 400
+#: Word runs are ranked by how often their bucket occurs. Any ranking finds every pair; a good one meets few others.
+BUCKET_BITS = 21
+#: Up to this many sets with a rare run in common are paired one by one; more go into one cluster as they are.
+MOST_PAIRED = 50
+#: Registers that fall together blur the estimate of sets this small, so it is not used for them.
+SMALL_SET = 16
 
 
 def word_runs(texts: pa.Array) -> list[np.ndarray]:
@@ -171,6 +182,53 @@ def _pairs_in_bands(sets: DataFrame) -> DataFrame:
     return met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
+def _count_buckets(batches):
+    counts = np.zeros(1 << BUCKET_BITS, dtype=np.int64)
+    for batch in (b.slice(*part) for b in batches for part in slices(b.column("text"))):
+        for runs in word_runs(batch.column("text")):
+            np.add.at(counts, mix(runs) >> np.uint64(64 - BUCKET_BITS), 1)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], names=["bucket", "n"])
+
+
+def rarest_runs(runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The runs of a set of which any set that shares ``PERCENT`` of its runs has at least one among its own rarest."""
+    most = len(runs) - -(-PERCENT * len(runs) // 100) + 1
+    return runs[np.lexsort((runs, counts[mix(runs) >> np.uint64(64 - BUCKET_BITS)]))[:most]]
+
+
+def _rarest(counts: np.ndarray):
+    def pick(batches):
+        for batch in (b.slice(*part) for b in batches for part in slices(b.column("text"))):
+            picked = [rarest_runs(r, counts) for r in word_runs(batch.column("text"))]
+            ids = np.repeat(batch.column("id").to_numpy(), [len(r) for r in picked])
+            runs = np.concatenate(picked) if picked else np.zeros(0, np.uint64)
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(runs.view(np.int64))], names=["id", "run"])
+
+    return pick
+
+
+def _doubtful(judged: DataFrame) -> DataFrame:
+    """Ids of sets that met an unlike one, and of all that met those."""
+    unlike = judged.where("not near").select(F.explode(F.array("a", "b")).alias("a")).distinct()
+    both = judged.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p")).select("p.*")
+    return both.join(unlike, "a").select(F.explode(F.array("a", "b")).alias("id")).distinct()
+
+
+def _pairs_on_rare_runs(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs of texts that share one of their rarest runs, and links that join those with a run too many share."""
+    table = texts.select("text").mapInArrow(_count_buckets, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << BUCKET_BITS, dtype=np.uint32)
+    counts[table.column("bucket").to_numpy()] = np.minimum(table.column("n").to_numpy(), np.iinfo(np.uint32).max)
+    keyed = texts.mapInArrow(_rarest(counts), "id long, run long")
+    groups = keyed.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("low")).where("n > 1")
+    shared = stored(keyed.join(groups, "run"), "near-rare-runs")
+    few = shared.where(F.col("n") <= MOST_PAIRED)
+    pairs = few.select("run", F.col("id").alias("a")).join(few.select("run", F.col("id").alias("b")), "run").where("a < b")
+    many = shared.where((F.col("n") > MOST_PAIRED) & (F.col("id") != F.col("low")))
+    return pairs.select("a", "b").distinct(), many.select(F.col("low").alias("a"), F.col("id").alias("b")).distinct()
+
+
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document with the group of near-duplicates it belongs to.
 
@@ -188,12 +246,15 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     usable = sketched.where("n_shingles > 0 and id is not null")
     sets = stored(usable.groupBy("digest").agg(
         F.min("id").alias("id"), F.min_by(F.struct("n_shingles", "sketch"), "id").alias("s")).select("digest", "id", "s.*"), "near-sets")
-    pairs = _pairs_in_bands(sets)
     side = lambda name: sets.select(F.col("id").alias(name), F.col("sketch").alias(f"sketch_{name}"), F.col("n_shingles").alias(f"n_{name}"))
-    likely = pairs.join(side("a"), "a").join(side("b"), "b").where(
-        "least(n_a, n_b) * 100 >= greatest(n_a, n_b) * 50"
-    ).where(F.arrow_udf(_estimate, "double")("sketch_a", "sketch_b", "n_a", "n_b") >= LEAST_ESTIMATE)
-    clusters = stored(connected_components(likely.select("a", "b")), "near-clusters")
+    alike = F.arrow_udf(_estimate, "double")("sketch_a", "sketch_b", "n_a", "n_b") >= LEAST_ESTIMATE
+    judge = lambda pairs: pairs.join(side("a"), "a").join(side("b"), "b").withColumn("alike", alike).select("a", "b", F.expr(
+        f"least(n_a, n_b) * 100 >= greatest(n_a, n_b) * 50 and (alike or greatest(n_a, n_b) <= {SMALL_SET})").alias("near"))
+    judged = stored(judge(_pairs_in_bands(sets)), "near-judged")
+    doubtful = stored_side(_doubtful(judged), "near-doubtful")
+    pairs, links = _pairs_on_rare_runs(rows.join(doubtful, "id"))
+    likely = judged.unionByName(judge(pairs)).where("near").select("a", "b").unionByName(links)
+    clusters = stored(connected_components(likely), "near-clusters")
 
     blocks = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")

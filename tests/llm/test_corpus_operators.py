@@ -128,6 +128,22 @@ def test_near_copies_equal_a_comparison_of_all_pairs(spark, monkeypatch):
     assert kept.columns == docs.columns and kept.count() == len(set(groups))
 
 
+def test_short_near_copies_are_found_among_texts_that_begin_alike(spark):
+    rng = random.Random(11)
+    texts = []
+    for group in range(40):
+        opening = " ".join(f"o{group}x{k}" for k in range(6))
+        ends = [f"{opening} e{rng.randrange(10**9)}" for _ in range(100)]
+        texts += ends + [f"{e} more" for e in ends[:40]]
+    rng.shuffle(texts)
+    place = {t: k for k, t in enumerate(texts)}
+    found = {r.doc_id: r.component_id for r in near_copies.near_copies(documents(spark, texts)).collect()}
+    # Three of four word runs are shared with the longer text, and two of four with all others of the group.
+    for text, k in place.items():
+        other = place.get(f"{text} more", place.get(text.removesuffix(" more"), k))
+        assert found[k] == min(k, other)
+
+
 def test_large_clusters_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "BLOCK", 7)
     rng = random.Random(4)
