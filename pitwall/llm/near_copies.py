@@ -166,9 +166,10 @@ def _compare(table: pa.Table) -> pa.Table:
     """Links among the documents of each piece of work in a task's share."""
     frame = table.select(["work", "id"]).to_pandas()
     sets = word_runs(table.column("text"))
+    frame["runs"] = [hash(s.tobytes()) for s in sets]
     found = []
     for _, rows in frame.groupby("work"):
-        rows = rows.drop_duplicates("id")
+        rows = rows.drop_duplicates(["id", "runs"])
         if len(rows) > 1:
             found.extend(spanning_links(rows["id"].to_numpy(), [sets[k] for k in rows.index]))
     return pa.Table.from_pandas(pd.DataFrame(found, columns=["a", "b"], dtype="int64"), preserve_index=False)
@@ -268,7 +269,10 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     tasks = max(1, work.count() // (2 * BLOCK))
     links = rows.join(work, "id").withColumn("task", F.pmod("work", F.lit(tasks))).groupBy("task").applyInArrow(
         _compare, "a long, b long")
-    components = connected_components(links)
+    # Different texts under one id belong together, also where another id stands for one of them.
+    several = usable.groupBy("id").agg(F.min(F.xxhash64("digest")).alias("low"), F.max(F.xxhash64("digest")).alias("high")).where("low < high")
+    one_id = usable.join(several, "id").select(F.col("id").alias("a"), "digest").join(sets.select("digest", F.col("id").alias("b")), "digest")
+    components = connected_components(links.unionByName(one_id.select("a", "b")))
 
     groups = sets.join(components, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
     named = sketched.join(groups, "digest", "left")

@@ -144,6 +144,15 @@ def test_short_near_copies_are_found_among_texts_that_begin_alike(spark):
         assert found[k] == min(k, other)
 
 
+def test_every_text_of_a_repeated_id_is_compared(spark):
+    rng = random.Random(12)
+    first, second, third = (sentence(rng, 60, 10**6) for _ in range(3))
+    rows = [(5, first), (5, second), (6, f"{first} x"), (7, f"{second} y"), (8, third), (2, third), (8, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = {(r.doc_id, r.component_id) for r in near_copies.near_copies(docs).collect()}
+    assert found == {(5, 5), (6, 5), (7, 5), (8, 2), (2, 2)}
+
+
 def test_large_clusters_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "BLOCK", 7)
     rng = random.Random(4)
