@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm import (
-    exact_copies, language, mixing, near_copies, piece_codec, quality, text_rules, toxicity, training, url_rules, web_archive,
+    byte_codec, exact_copies, hash_tree, language, mixing, near_copies, piece_codec, quality, resampling, text_rules, toxicity,
+    training, url_rules, web_archive,
 )
 from pitwall.llm.storage import read_texts, shared_folder, stored
 from pitwall.sources.tables import table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_MODEL = "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -99,3 +101,31 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scored = _table(spark, folder, "documents").withColumn("score", toxicity.toxicity(F.col("text"), toxicity_model(spark, folder)))
     return scored.select("doc_id", training.held_out("doc_id", 3, 1).alias("held_out"), "score",
                          (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def document_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def document_tokens(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Byte-level token counts of all documents, with digests of their packed ids and of the text decoded from the ids.
+    ``model`` is the model's file, by default the one in the folder that TOKENIZER_DIR names."""
+    content = piece_codec.read_model(model or os.path.join(os.environ["TOKENIZER_DIR"], BYTE_MODEL))
+    coded = byte_codec.round_trip(_table(spark, folder, "documents").select("doc_id", "text"), content)
+    return coded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded_text", 256).alias("decoded_sha256"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Hash tree over all documents by source, with each one's proof, and a trial:
+    half of the documents lose their line ends, and the tree must tell which."""
+    docs = _table(spark, folder, "documents")
+    row = lambda text: hash_tree.row_digest(*[F.col(c) for c in ("doc_id", "source", "lang", "n_chars")], text)
+    tried = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    leaves = docs.select("doc_id", "source", row(F.col("text")).alias("leaf"), F.when(
+        tried, row(F.replace("text", F.lit("\n"), F.lit("")))).alias("changed_leaf"))
+    return hash_tree.manifest(leaves).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("proof", ""), 256).alias("proof_sha256"),
+        F.col("changed_root").alias("folded_root"), (F.col("changed_root") == F.col("root")).alias("verified"))
