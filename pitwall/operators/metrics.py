@@ -120,6 +120,21 @@ def roc_auc(df: DataFrame, score: str, label: str, blocks: int = 1000) -> DataFr
         counts.unpersist()
 
 
+def roc_auc_by(df: DataFrame, group: str, score: str, label: str, out: str = "roc_auc", ranges: int = 1000) -> DataFrame:
+    """Exact ROC area of each ``group``: ``group`` and ``out``, NULL where a group has one class only.
+    Scores are cut into ranges of 1 / ``ranges``, so a large group spreads over many tasks."""
+    counts = df.groupBy(group, F.col(score).cast("double").alias("_s")).agg(
+        F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg")
+    ).withColumn("_range", F.floor(F.col("_s") * ranges))
+    before = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.groupBy(group, "_range").agg(F.sum("_neg").alias("_n")).select(
+        group, "_range", F.coalesce(F.sum("_n").over(before(group).orderBy("_range")), F.lit(0)).alias("_offset"))
+    below = F.coalesce(F.sum("_neg").over(before(group, "_range").orderBy("_s")), F.lit(0))
+    placed = counts.withColumn("_below", below).join(offsets, [group, "_range"])
+    wins = F.sum(F.col("_pos") * (F.col("_offset") + F.col("_below") + F.col("_neg") / 2))
+    return placed.groupBy(group).agg(F.try_divide(wins, F.sum("_pos").cast("double") * F.sum("_neg")).alias(out))
+
+
 def _area_of_counts(counts: DataFrame, blocks: int) -> DataFrame:
     """ROC area from positives and negatives (``_pos``, ``_neg``) per score ``_s``."""
     staged = _score_blocks(counts, "_s", blocks)

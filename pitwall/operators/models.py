@@ -104,6 +104,13 @@ def _label_column(classes: list[int], target: str):
     return mapping[F.col(target)]
 
 
+def fit_scaler(train: DataFrame) -> StandardScalerModel:
+    """Mean and deviation of each entry of the ``features`` arrays."""
+    return StandardScaler(inputCol="_raw", outputCol="scaled", withMean=True, withStd=True).fit(
+        train.withColumn("_raw", array_to_vector(F.col("features")))
+    )
+
+
 def prepare_network_rows(df: DataFrame, scaler: StandardScalerModel, classes: list[int], target: str) -> DataFrame:
     """Scaled feature vector and class label (NULL for classes unseen in training)."""
     vec = df.withColumn("_raw", array_to_vector(F.col("features")))
@@ -167,9 +174,7 @@ def train_network(
     every step.
     """
     classes = class_indices(train, target)
-    scaler = StandardScaler(inputCol="_raw", outputCol="scaled", withMean=True, withStd=True).fit(
-        train.withColumn("_raw", array_to_vector(F.col("features")))
-    )
+    scaler = fit_scaler(train)
     train_rows = prepare_network_rows(train, scaler, classes, target).persist(StorageLevel.MEMORY_AND_DISK)
     val_rows = (
         prepare_network_rows(validation, scaler, classes, target).persist(StorageLevel.MEMORY_AND_DISK)

@@ -290,6 +290,26 @@ def stop_strategy_outcomes(tables: RacingTables) -> DataFrame:
     )
 
 
+@racing_job
+def on_track_overtakes(tables: RacingTables) -> DataFrame:
+    """Per car and race: cars overtaken and overtaken by, between laps on which neither
+    car stopped at its pit, for races with recorded stops.
+
+    Each lap's running order is compared with the one before it. Only the order of one
+    lap, no more than the field of a race, is ever held together."""
+    stops = distinct_stops(tables).groupBy("raceId").agg(F.collect_set(F.struct("driverId", "lap")).alias("_stops"))
+    car = Window.partitionBy("raceId", "driverId").orderBy("lap")
+    laps = clean_laps(tables).join(stops, "raceId").withColumn("_stopped", F.array_contains("_stops", F.struct("driverId", "lap")))
+    follows = (F.lag("lap").over(car) == F.col("lap") - 1) & ~F.col("_stopped") & ~F.lag("_stopped").over(car)
+    moves = laps.withColumn("_move", F.when(follows, F.struct(F.lag("position").over(car).alias("before"), F.col("position").alias("after"))))
+    field = F.collect_list("_move").over(Window.partitionBy("raceId", "lap"))
+    own = F.col("_move")
+    passed = lambda test: F.coalesce(F.sum(F.when(own.isNotNull(), F.size(F.filter("_field", test)))), F.lit(0)).cast("bigint")
+    return moves.withColumn("_field", field).groupBy("raceId", "driverId").agg(
+        passed(lambda o: (o["before"] < own["before"]) & (o["after"] > own["after"])).alias("overtakes"),
+        passed(lambda o: (o["before"] > own["before"]) & (o["after"] < own["after"])).alias("overtaken"))
+
+
 # A lap counts as slow for a car when it is this much above the car's own
 # median lap of the race; a lap of the race is a neutralised (safety car)
 # lap when at least this share of the cars on it are slow.
@@ -472,3 +492,21 @@ GROUP BY 1, 2
 """,
     f"totals AS ({PIT_STOP_TOTALS_SQL})",
 )
+
+ON_TRACK_OVERTAKES_SQL = """
+WITH stops AS (SELECT DISTINCT raceId, driverId, lap FROM pit_stops),
+laps AS (SELECT DISTINCT raceId, driverId, lap, position FROM lap_times WHERE raceId IN (SELECT raceId FROM stops)),
+moves AS (
+    SELECT b.raceId, b.driverId, b.lap, a.position AS before, b.position AS after
+    FROM laps a JOIN laps b ON b.raceId = a.raceId AND b.driverId = a.driverId AND b.lap = a.lap + 1
+    WHERE NOT EXISTS (SELECT 1 FROM stops s WHERE s.raceId = b.raceId AND s.driverId = b.driverId AND s.lap IN (a.lap, b.lap))
+),
+passes AS (
+    SELECT x.raceId, x.driverId AS winner, y.driverId AS loser
+    FROM moves x JOIN moves y ON y.raceId = x.raceId AND y.lap = x.lap AND x.before > y.before AND x.after < y.after
+)
+SELECT c.raceId, c.driverId,
+       (SELECT count(*) FROM passes p WHERE p.raceId = c.raceId AND p.winner = c.driverId) AS overtakes,
+       (SELECT count(*) FROM passes p WHERE p.raceId = c.raceId AND p.loser = c.driverId) AS overtaken
+FROM (SELECT DISTINCT raceId, driverId FROM laps) c
+"""

@@ -333,6 +333,25 @@ def points_standings(tables: RacingTables) -> DataFrame:
     return table.select(*season, "round", "driverId", "points", standing.alias("standing"))
 
 
+#: Status texts of cars that were still running at the end: on the lead lap, or some laps behind.
+RUNNING_STATUS = r"^(Finished|\+[0-9]+ Laps?)$"
+
+
+@racing_job
+def team_reliability_curve(tables: RacingTables) -> DataFrame:
+    """Chance that a team's car is still running after a number of laps. Cars that ran to the
+    end count as long as they ran. Results with an unknown status are left out."""
+    cars = results_with_status(tables).where("status is not null")
+    per_lap = cars.groupBy("constructorId", "laps").agg(
+        F.count(F.lit(1)).alias("_cars"), F.count_if(~F.col("status").rlike(RUNNING_STATUS)).alias("dropped_out"))
+    # One row for each team and number of laps, at most a race distance.
+    team = Window.partitionBy("constructorId").orderBy("laps")
+    at_risk = F.sum("_cars").over(team.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    running = F.product(1 - F.col("dropped_out") / F.col("at_risk")).over(team.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return per_lap.withColumn("at_risk", at_risk).where("dropped_out > 0").select(
+        "constructorId", "laps", "at_risk", "dropped_out", running.alias("survival"))
+
+
 # ---------------------------------------------------------------------------
 # Validation and quarantine
 # ---------------------------------------------------------------------------
@@ -579,3 +598,18 @@ SELECT *, 1 + (SELECT count(*) FROM totals b WHERE b.championshipId = a.champion
                AND b.round = a.round AND b.points > a.points) AS standing
 FROM totals a
 """
+
+TEAM_RELIABILITY_CURVE_SQL = """
+WITH cars AS (
+    SELECT constructorId, laps, NOT regexp_full_match(status, 'Finished|\\+[0-9]+ Laps?') AS dropped
+    FROM (SELECT DISTINCT * FROM race_results) JOIN status_codes USING (statusId)
+),
+steps AS (
+    SELECT constructorId, laps, count(*) AS dropped_out,
+           (SELECT count(*) FROM cars c WHERE c.constructorId = d.constructorId AND c.laps >= d.laps) AS at_risk
+    FROM cars d WHERE dropped GROUP BY constructorId, laps
+)
+SELECT constructorId, laps, at_risk, dropped_out,
+       (SELECT product(1 - s.dropped_out / s.at_risk) FROM steps s WHERE s.constructorId = t.constructorId AND s.laps <= t.laps) AS survival
+FROM steps t
+"""

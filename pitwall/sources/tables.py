@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitwall.sources.csv_files import read_csv
 from pitwall.sources.schemas import FIXED_SIZE_TABLES, RACING_SCHEMAS
 
 # Widening conversions that can never lose a value.
@@ -81,8 +82,8 @@ def read_table(
 
     Parquet files are read with their own footers and conformed by name. CSV
     files (with a header row) are read as text and cast by name, so the
-    column order in the file does not matter and ``NA`` tokens survive in
-    text columns.
+    column order in the file does not matter and NULL, empty text and ``NA``
+    stay apart in text columns.
     """
     return conform(stored_table(spark, root, name, fmt), schema or RACING_SCHEMAS[name], name)
 
@@ -93,7 +94,7 @@ def stored_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet"
     if fmt == "parquet":
         return spark.read.parquet(path)
     if fmt == "csv":
-        return spark.read.option("header", True).option("inferSchema", False).csv(path)
+        return read_csv(spark, path)
     raise ValueError(f"unsupported format {fmt!r}")
 
 
