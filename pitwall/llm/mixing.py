@@ -144,7 +144,7 @@ def mix_sources(
 ) -> DataFrame:
     """The pieces of documents that make up the mix, and the documents it leaves out.
 
-    Returns ``id_col``, ``size`` (words of the whole document), ``source_size``,
+    Returns ``row`` (a number of the document's row), ``id_col``, ``size`` (words of the whole document), ``source_size``,
     ``target``, ``shard``, ``place`` (sort by it within a shard), ``round`` (0 for
     the first use of the document, 1 for its repeat), ``from_word`` and ``words``.
     A document that the mix leaves out, such as one without words or with a null
@@ -153,8 +153,8 @@ def mix_sources(
     are ignored. An empty table gives an empty result.
     """
     sized = stored(docs.select(
-        F.col(id_col).alias("_id"), F.col(source_col).cast("string").alias("source"), word_count(F.col(text_col)).alias("size")
-    ), "mix-sizes")
+        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("_id"), F.col(source_col).cast("string").alias("source"),
+        word_count(F.col(text_col)).alias("size")), "mix-sizes")
     # About as many cells as documents in a cell, so that neither running sum below sees many rows at once.
     cells = max(1, math.isqrt(sized.count()))
     placed = sized.withColumn("_at", uniform(F.lit(seed), F.col("_id"))).withColumn(
@@ -174,7 +174,7 @@ def mix_sources(
     streams = placed.withColumn("_before", F.coalesce(F.sum("size").over(inner), F.lit(0))).alias("d").join(
         cell_plan.alias("c"),
         F.col("d.source").eqNullSafe(F.col("c.source")) & (F.col("d._cell") == F.col("c._cell")),
-    ).select("_id", "size", "source_size", "target", "_quota", "blocks", "ends", F.col("d.source").alias("source"),
+    ).select("row", "_id", "size", "source_size", "target", "_quota", "blocks", "ends", F.col("d.source").alias("source"),
              (F.col("_start") + F.col("_before")).alias("_first"))
     rounds = F.transform(F.sequence(F.lit(0), F.lit(math.ceil(most) - 1)), lambda r: F.struct(
         r.alias("round"),
@@ -192,7 +192,7 @@ def mix_sources(
     number = F.when(F.pmod(F.col("blocks"), step) == 0, F.col("block")).otherwise(F.pmod(F.col("block") * step, F.col("blocks")))
     shard = F.size(F.filter("ends", lambda end: end <= F.col("_number")))
     return drawn.withColumn("_number", number).select(
-        F.col("_id").alias(id_col), "size", "source_size", "target",
+        "row", F.col("_id").alias(id_col), "size", "source_size", "target",
         F.when(F.col("block").isNotNull(), shard).alias("shard"),
         F.xxhash64(F.lit(seed), F.col("_id"), F.col("round"), F.col("block")).alias("place"),
         "round", F.coalesce("from_word", F.lit(0)).alias("from_word"), F.coalesce("words", F.lit(0)).alias("words"),
@@ -200,15 +200,19 @@ def mix_sources(
 
 
 def document_use(pieces: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """One row per document of ``mix_sources``: how many of its words the mix takes, repeats counted."""
-    return pieces.groupBy(id_col, "size", "source_size", "target").agg(F.sum("words").alias("taken"))
+    """One row per document of ``mix_sources``: how many of its words the mix takes,
+    repeats counted, and the ``shards`` that hold them. Rows that repeat an id stay apart."""
+    return pieces.groupBy("row", id_col, "size", "source_size", "target").agg(
+        F.sum("words").alias("taken"), F.sort_array(F.collect_set("shard")).alias("shards")).drop("row")
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """Whole documents in the proportions of the mix: a document comes once for
-    each round in which the mix takes at least half of it."""
+    """Whole documents in the proportions of the mix, ordered by shard and, within a shard, by
+    place. A document comes once for each round in which the mix takes at least half of it,
+    at the place of its first piece."""
     pieces = mix_sources(docs, id_col, **options)
-    used = pieces.where("words > 0").groupBy(F.col(id_col).alias("_used"), "round", "size").agg(F.sum("words").alias("n"))
-    used = used.where(F.col("n") * 2 >= F.col("size")).select("_used", "round")
+    first = F.min(F.struct("from_word", "shard", "place"))
+    used = pieces.where("words > 0").groupBy(F.col(id_col).alias("_used"), "round", "size").agg(F.sum("words").alias("n"), first.alias("first"))
+    used = used.where(F.col("n") * 2 >= F.col("size")).select("_used", F.col("first.shard").alias("_shard"), F.col("first.place").alias("_place"))
     used = stored_side(used, "mix-documents")
-    return docs.join(used, F.col(id_col).eqNullSafe(F.col("_used"))).drop("_used", "round")
+    return docs.join(used, F.col(id_col).eqNullSafe(F.col("_used"))).orderBy("_shard", "_place").drop("_used", "_shard", "_place")

@@ -1,9 +1,9 @@
 """Allow and block rules for URLs, as DataFrame operations only.
 
 A rule is a host with the start of a path, such as ``example.org/es/``. Each
-URL is expanded into every pair of a host suffix and a path prefix that a rule
-could name. The pairs meet the rules in an equi-join on the first digits of
-their hashes; full digests confirm each meeting, and the longest rule wins.
+URL is expanded into every pair of a host suffix and a path prefix as long as those
+of some rule. The pairs meet the rules in an equi-join on the first digits of their
+hashes alone; full digests then confirm each meeting, and the longest rule wins.
 """
 
 from __future__ import annotations
@@ -41,7 +41,8 @@ def rule_table(spark: SparkSession, rules: list[tuple[str, str]] = RULES) -> Dat
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col: str = "url", default: str = "allow"
+    pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col: str = "url", default: str = "allow",
+    hash_digits: int = HASH_DIGITS,
 ) -> DataFrame:
     """One row per page: ``id_col``, ``host``, ``path``, ``rule`` and ``verdict``.
 
@@ -53,32 +54,26 @@ def judge_urls(
     ``://``, has an empty host and path and fits no rule. Repeated rows each
     get a row; other columns are ignored; an empty table gives an empty result.
     """
+    host, slash = F.substring_index("rule", "/", 1), F.instr("rule", "/")
+    dots = lambda text: F.length(text) - F.length(F.replace(text, F.lit("."), F.lit("")))
     known = rules.where(F.col("rule").contains("/")).select(
-        F.sha2("rule", 256).alias("_digest"), "rule", "verdict",
-        (F.length("rule") - F.instr("rule", "/") + 1).alias("_path_length"),
-    ).withColumn("_prefix", F.substring("_digest", 1, HASH_DIGITS))
-    # At most as many as a URL has characters.
-    lengths = F.array(*[F.lit(r[0]) for r in known.select("_path_length").distinct().collect()]).cast("array<int>")
+        F.sha2("rule", 256).alias("digest"), "rule", "verdict", dots(host).alias("_dots"), (F.length("rule") - slash + 1).alias("_length"))
+    # At most as many shapes as rules; a URL has an expression for each that it is long enough for.
+    shapes = [tuple(r) for r in known.select("_dots", "_length").distinct().collect()]
     urls = pages.select(
         F.monotonically_increasing_id().alias("_row"), F.col(id_col).alias("_id"),
         url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"),
-    )
-    labels = F.split("host", r"\.")
-    suffixes = F.transform(
-        F.sequence(F.lit(1), F.size(labels)),
-        lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."),
-    )
-    prefixes = F.transform(
-        F.filter(lengths, lambda n: n <= F.length("path")), lambda n: F.substring(F.col("path"), F.lit(1), n)
-    )
-    expressions = F.flatten(F.transform(suffixes, lambda s: F.transform(prefixes, lambda p: F.concat(s, p))))
-    tries = urls.select(
-        "_row", "_id", "host", "path", F.explode_outer(expressions).alias("_expression")
-    ).withColumn("_tried", F.sha2("_expression", 256))
-    small = checked_broadcast(known.drop("_path_length"), MAX_BROADCAST_RULES)
-    met = tries.join(
-        small, (F.substring("_tried", 1, HASH_DIGITS) == F.col("_prefix")) & (F.col("_tried") == F.col("_digest")), "left"
-    )
+    ).withColumn("_dots", dots(F.col("host")))
+    expressions = F.array_compact(F.array(*[
+        F.when((F.col("_dots") >= n) & (F.length("path") >= size), F.concat(F.substring_index("host", ".", -n - 1), F.substring("path", 1, size)))
+        for n, size in shapes])) if shapes else F.array().cast("array<string>")
+    tries = urls.select("_row", "_id", "host", "path", F.explode_outer(expressions).alias("_expression")).withColumn(
+        "_tried", F.sha2("_expression", 256))
+    short = lambda digest: F.substring(digest, 1, hash_digits)
+    # One row for each short hash, with all rules that share it.
+    sharing = known.groupBy(short("digest").alias("_prefix")).agg(F.collect_list(F.struct("digest", "rule", "verdict")).alias("_rules"))
+    met = tries.join(checked_broadcast(sharing, MAX_BROADCAST_RULES), short("_tried") == F.col("_prefix"), "left").select(
+        "*", F.get(F.filter("_rules", lambda r: r["digest"] == F.col("_tried")), F.lit(0)).alias("_met")).select("*", "_met.rule", "_met.verdict")
     best = F.max(F.when(F.col("rule").isNotNull(), F.struct(F.length("rule").alias("n"), "rule", "verdict")))
     return met.groupBy("_row", "_id", "host", "path").agg(best.alias("_best")).select(
         F.col("_id").alias(id_col), "host", "path", F.col("_best.rule").alias("rule"),

@@ -197,6 +197,36 @@ def test_url_rules(spark):
     assert url_rules.judge_urls(pages.limit(0), url_rules.rule_table(spark)).count() == 0
 
 
+def test_url_rules_tell_colliding_hashes_apart_and_read_long_hosts(spark):
+    many = [(f"h{k}.org/{k % 7}/", "block") for k in range(40)] + [("org/", "allow")]
+    urls = [f"http://a.h{k}.org/{k % 7}/x" for k in range(40)] + ["http://" + "a." * 20_000 + "h3.org/3/x", "http://h3.org/4/"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    for digits in (1, 8):
+        found = url_rules.judge_urls(pages, url_rules.rule_table(spark, many), hash_digits=digits)
+        assert {r.page_id: r.rule for r in found.collect()} == {k: f"h{k}.org/{k % 7}/" for k in range(40)} | {40: "h3.org/3/", 41: "org/"}
+    assert url_rules.judge_urls(pages, url_rules.rule_table(spark, [("org", "block")])).where("verdict = 'allow'").count() == 42
+
+
+def test_mixed_documents_come_by_shard_and_repeated_ids_stay_apart(spark):
+    rng = random.Random(12)
+    docs = documents(spark, [sentence(rng, 30) for _ in range(200)], [rng.choice("ab") for _ in range(200)])
+    pieces = mixing.mix_sources(docs, block_words=50).where("words > 0").collect()
+    first = {}
+    for r in sorted(pieces, key=lambda r: r.from_word):
+        first.setdefault((r.doc_id, r.round), (r.shard, r.place))
+    where = {}
+    for (doc, _), place in first.items():
+        where.setdefault(doc, []).append(place)
+    order = [r.doc_id for r in mixing.mixed_documents(docs, block_words=50).collect()]
+    known = [where[doc] for doc in order]
+    assert all(any(a <= b for a in one for b in other) for one, other in zip(known, known[1:])) and len(set(order)) > 100
+    assert {r.doc_id: r.shards for r in mixing.document_use(mixing.mix_sources(docs, block_words=50)).collect()} == {
+        k: sorted({r.shard for r in pieces if r.doc_id == k}) for k in range(200)}
+    twice = docs.withColumn("doc_id", F.col("doc_id") % 100)
+    used = mixing.document_use(mixing.mix_sources(twice, block_words=50)).collect()
+    assert len(used) == 200 and all(r.taken <= 2 * r["size"] for r in used)
+
+
 def test_mix_takes_each_source_up_to_its_target(spark):
     rng = random.Random(6)
     texts = ODD_TEXTS[:8] + [sentence(rng, rng.randint(1, 300)) for _ in range(300)]
@@ -267,6 +297,24 @@ def test_text_rules_reject_text_unlike_its_language(spark):
     assert not rows.pop(60) and all(rows.values())
 
 
+def test_text_rules_keep_languages_without_a_word_list(spark):
+    rng = random.Random(9)
+    words = {
+        "russian": "дом дерево река идти зелёный мы они вчера было очень хорошо потому что дети вода",
+        "greek": "σπίτι δέντρο ποτάμι και το είναι χθες ήταν πολύ καλά γιατί παιδιά νερό μέρα",
+        "arabic": "بيت شجرة نهر في من على كان أمس جدا لأن الأطفال ماء يوم جميل",
+        "polish": "dom drzewo rzeka i jest było wczoraj bardzo dobrze ponieważ dzieci woda słońce dzień",
+    }
+    speak = lambda own: " ".join(rng.choice(own.split()) + rng.choice(["", "", "", "", ",", "."]) for _ in range(120))
+    english = "the of and to it is house tree river walk green yesterday was very good because children"
+    texts = [speak(english) for _ in range(60)] + [speak(own) for own in words.values() for _ in range(12)]
+    garbled = ["".join(rng.choice("абвгд#$%&|<>0123456789!?") + rng.choice(" ") * (k % 4 == 0) for k in range(600)) for _ in range(2)]
+    garbled += [" ".join(f"{rng.choice(english.split()).upper()}{rng.randrange(99)}|#" for _ in range(120))]
+    rows = {r.doc_id: r for r in text_rules.judge_texts(documents(spark, texts + garbled)).collect()}
+    assert all(rows[k].kept for k in range(len(texts)))
+    assert not any(rows[len(texts) + k].kept for k in range(len(garbled)))
+
+
 def test_archive_round_trip(spark, tmp_path):
     long = "<p>é</p>\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n" * 60  # made up to look like a record's start
     rows = [(1, "http://a.b/c?d", long), (5, "http://a.b/e", long), (3, "http://x.y", long), (2, "http://a.b", "short"),
