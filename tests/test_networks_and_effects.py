@@ -158,6 +158,16 @@ def test_every_circuit_is_held_out_once(spark, sf01):
     assert all(r["log_loss"] >= 0 and (r["roc_auc"] is None or 0 <= r["roc_auc"] <= 1) for r in rows)
 
 
+def test_added_variables_keep_all_rows(spark, sf01):
+    base, extended = sorted(backtests.finish_model_added_variables(spark, sf01).collect())
+    split = backtests.stored_finish_tables(outlook.RacingTables(spark, sf01)).groupBy("split").count().collect()
+    assert (base["variables"], extended["variables"]) == ("base", "extended")
+    for row in (base, extended):
+        assert {"train": row["train_rows"], "test": row["test_rows"]} == {r["split"]: r["count"] for r in split}
+        assert 0 <= row["roc_auc"] <= 1 and row["log_loss"] > 0
+    assert base["log_loss"] != extended["log_loss"]
+
+
 def test_outlook_takes_the_field_of_the_latest_race(spark, tmp_path):
     case = write_case(spark, str(tmp_path))
     races = RACING_SCHEMAS["races"]
