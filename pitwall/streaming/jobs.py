@@ -6,7 +6,9 @@ the checkpoint, so a repeat arriving much later is still recognised), and
 writes to a sink that is exactly-once across restarts:
 
 * labelled results go to a Parquet file sink (append mode);
-* per-car aggregates go to the changelog sink of ``changelog.py``.
+* per-car aggregates go to the changelog sink of ``changelog.py``;
+* running finishes go to the bucketed table of ``plans/incremental.py``, since a
+  late result changes rows that were written long before.
 
 No watermark is set: late rows must never be dropped, so de-duplication
 state grows with the number of distinct keys. Use the RocksDB state store
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.plans.entries import FINISHED_STATUS
+from pitwall.plans.incremental import OUTPUT_COLUMNS, EntryState
 from pitwall.sources.schemas import FIXED_SIZE_TABLES, RACING_SCHEMAS
 from pitwall.sources.tables import checked_broadcast
 from pitwall.streaming.changelog import current_state, write_changes
@@ -51,6 +54,7 @@ def stream_labelled_results(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    files_per_batch: int = 1,
 ) -> DataFrame:
     """Keep ``sink`` holding one labelled row per distinct resultId of a known race.
 
@@ -58,7 +62,7 @@ def stream_labelled_results(
     sink's content is returned; otherwise the running query is started and
     the sink can be read at any time.
     """
-    results = read_stream(spark, "race_results", source).dropDuplicates(["resultId"])
+    results = read_stream(spark, "race_results", source, files_per_batch).dropDuplicates(["resultId"])
     status = checked_broadcast(status_codes.select("statusId", "status"), FIXED_SIZE_TABLES["status_codes"])
     labelled = (
         results.join(races.select("raceId"), "raceId", "left_semi")
@@ -82,9 +86,10 @@ def stream_pit_totals(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    files_per_batch: int = 1,
 ) -> DataFrame:
     """Maintain distinct stops and total stop time per race and driver."""
-    stops = read_stream(spark, "pit_stops", source).dropDuplicates(["raceId", "driverId", "stop"])
+    stops = read_stream(spark, "pit_stops", source, files_per_batch).dropDuplicates(["raceId", "driverId", "stop"])
     totals = stops.groupBy("raceId", "driverId").agg(
         F.count(F.lit(1)).alias("N_stop"), F.sum("milliseconds").alias("total_ms")
     )
@@ -102,9 +107,10 @@ def stream_lap_progress(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    files_per_batch: int = 1,
 ) -> DataFrame:
     """Follow each car: distinct laps, last lap, and time over timed laps."""
-    laps = read_stream(spark, "lap_times", source).dropDuplicates(["raceId", "driverId", "lap"])
+    laps = read_stream(spark, "lap_times", source, files_per_batch).dropDuplicates(["raceId", "driverId", "lap"])
     progress = laps.groupBy("raceId", "driverId").agg(
         F.count(F.lit(1)).alias("laps"),
         F.max("lap").alias("last_lap"),
@@ -118,3 +124,30 @@ def stream_lap_progress(
     return current_state(
         spark, sink, ["raceId", "driverId"], ["laps", "last_lap", "total_ms", "timed_laps"]
     )
+
+
+def stream_running_finishes(
+    spark: SparkSession,
+    source: str,
+    races: DataFrame,
+    status_codes: DataFrame,
+    sink: str,
+    checkpoint: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+    files_per_batch: int = 1,
+) -> DataFrame:
+    """Keep every driver's running count of finishes current.
+
+    A result may arrive long after those of later races: the stored rows of its
+    driver are then counted anew, and those of other drivers stay as they are. A
+    batch that was stored before a stop is not applied again."""
+    state = EntryState(spark, sink, races, status_codes)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        state.apply(batch_id, batch)
+
+    writer = read_stream(spark, "race_results", source, files_per_batch).writeStream.foreachBatch(merge).option(
+        "checkpointLocation", checkpoint)
+    _run(writer, available_now, processing_time)
+    return state.current().select(*OUTPUT_COLUMNS)

@@ -167,6 +167,22 @@ def test_new_versions_supersede_without_deleting(spark):
     assert merged == [(1, "a"), (2, "c")]
 
 
+def test_running_finishes_stream_corrects_later_races(spark, odd):
+    run = tempfile.mkdtemp(prefix="pitwall-running-")
+    tables = RacingTables(spark, odd)
+    results = tables.race_results.withColumn("part", F.pmod(F.xxhash64("raceId"), F.lit(3)))
+    args = (spark, f"{run}/source", tables.races, tables.status_codes, f"{run}/sink", f"{run}/ck")
+    # Races arrive in scrambled order, in two runs of the stream; the second also repeats rows of the first.
+    results.where("part = 0").drop("part").repartition(2).write.parquet(f"{run}/source/0")
+    first = streams.stream_running_finishes(*args, files_per_batch=1)
+    assert 0 < first.count() < entries.running_finishes(spark, odd).count()
+    results.where("part <> 1").drop("part").repartition(3).write.parquet(f"{run}/source/1")
+    results.where("part = 1").drop("part").repartition(2).write.parquet(f"{run}/source/2")
+    final = streams.stream_running_finishes(*args, files_per_batch=2)
+    assert sorted(map(tuple, final.collect())) == sorted(
+        map(tuple, entries.running_finishes(spark, odd).select(final.columns).collect()))
+
+
 def test_results_stream_restart_keeps_each_result_once(spark, odd):
     run = tempfile.mkdtemp(prefix="pitwall-stream-")
     tables = RacingTables(spark, odd)
