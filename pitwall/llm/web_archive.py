@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.llm.storage import stored_side
+
 #: Payloads of fewer bytes are always stored in full.
 LEAST_SHARED_BYTES = 1000
 _LINE = "\r\n"
@@ -55,9 +57,11 @@ def write_pages(
     # Short payloads meet nothing, so they may go anywhere.
     shared = F.when(F.length("body") >= LEAST_SHARED_BYTES, F.col("digest")).otherwise(F.col("unique"))
     rows = rows.withColumn("unique", unique).withColumns({"response": uuid("response"), "shared": shared})
-    stored = rows.groupBy("shared").agg(F.max(F.struct("id", "response")).alias("stored"))
-    rows = rows.join(stored, "shared")
-    again = ~F.col("id").eqNullSafe(F.col("stored.id"))
+    # Payloads that several pages hold are found without their bodies and stored as a table of their own. Pages
+    # then meet it in a plain join, so those with one common payload are dealt to several tasks, or to none by key at all.
+    repeated = rows.groupBy("shared").agg(F.max(F.struct("id", "response")).alias("stored"), F.count(F.lit(1)).alias("n"))
+    rows = rows.join(stored_side(repeated.where("n > 1").select("shared", "stored"), "archive-repeated"), "shared", "left")
+    again = F.col("stored").isNotNull() & ~F.col("id").eqNullSafe(F.col("stored.id"))
     host = F.regexp_extract("url", r"^[^:]*://([^/?#]*)", 1)
     target = F.regexp_extract("url", r"^[^:]*://[^/?#]*([^#]*)", 1)
     target = F.when(target.startswith("/"), target).otherwise(F.concat(F.lit("/"), target))

@@ -18,7 +18,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from pitwall.llm import (
-    exact_copies, jobs, language, mixing, near_copies, piece_codec, quality, text_rules, toxicity, training, url_rules,
+    exact_copies, jobs, language, mixing, near_copies, piece_codec, quality, storage, text_rules, toxicity, training, url_rules,
     web_archive, words,
 )
 
@@ -338,6 +338,32 @@ def test_archive_round_trip(spark, tmp_path):
     assert web_archive.read_records(spark, str(tmp_path / "empty")).count() == 0
 
 
+def test_archived_pages_name_the_page_that_holds_their_payload(spark, odd):
+    pages = spark.read.parquet(f"{odd}/pages.parquet").select("page_id", "html").collect()
+    bodies = {r.page_id: (r.html or "").encode() for r in pages}
+    holder = {}
+    for page, body in bodies.items():
+        holder[body] = max(page, holder.get(body, page))
+    expected = set()
+    for page, body in bodies.items():
+        again = len(body) >= web_archive.LEAST_SHARED_BYTES and holder[body] != page
+        expected.add((page, len(body), hashlib.sha1(body).hexdigest(), "revisit" if again else "response", holder[body] if again else None))
+    rows = jobs.archived_pages(spark, odd).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to").collect()
+    assert len(rows) == len(pages) and set(map(tuple, rows)) == expected
+
+
+def test_common_payloads_are_found_without_their_bodies(spark, tmp_path, monkeypatch):
+    # Half of all pages hold one payload. The table of repeated payloads has one row, and no body is grouped or shuffled by payload.
+    sides = []
+    monkeypatch.setattr(web_archive, "stored_side", lambda df, label: sides.append(storage.stored_side(df, label)) or sides[-1])
+    pages = spark.range(2000).select(F.col("id").alias("page_id"), F.lit("http://a.b").alias("url"), F.when(
+        F.col("id") % 2 == 0, F.repeat(F.lit("same "), F.lit(300))).otherwise(F.repeat(F.concat("id", F.lit(" ")), F.lit(400))).alias("html"))
+    web_archive.write_pages(pages, str(tmp_path / "archive"))
+    assert [r.stored.id for r in sides[0].collect()] == [1998]
+    kinds = web_archive.read_records(spark, str(tmp_path / "archive"), with_payload=False).groupBy("type").count().collect()
+    assert {r.type: r["count"] for r in kinds} == {"response": 1001, "revisit": 999, "request": 2000, "metadata": 2000}
+
+
 def test_no_record_is_lost_where_a_read_buffer_ends(spark, tmp_path):
     # Made-up records. Each file is shifted by one byte, so buffers end at every place between two records.
     record = "WARC/1.1\r\nWARC-Type: metadata\r\nWARC-Record-ID: {}\r\nContent-Length: {}\r\n\r\n{}\r\n\r\n"
