@@ -99,11 +99,12 @@ def main_script(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.array([c.argmax() for c in counts], dtype=np.int64) - 1
 
 
-def nearest_language(common: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    """Number of the language with the most common words in each text, -1 where they are too few."""
-    votes = common @ _IN_LANGUAGE
-    enough = 100 * votes.max(axis=1) >= LEAST_COMMON_PERCENT * np.maximum(n_words, 1)
-    return np.where(enough, votes.argmax(axis=1), -1)
+def nearest_language(words: Words, common: np.ndarray | None = None, least_percent: int = 0) -> np.ndarray:
+    """Number of the language with the most common words in each text, -1 without any or with fewer than
+    ``least_percent`` of all words. ``common`` may hold the counts of ``common_words``."""
+    votes = (common_words(words) if common is None else common) @ _IN_LANGUAGE
+    most = votes.max(axis=1)
+    return np.where((most > 0) & (100 * most >= least_percent * np.diff(words.first)), votes.argmax(axis=1), -1)
 
 
 def repeated_words(words: list[bytes], hashes: np.ndarray) -> int:
@@ -151,7 +152,7 @@ def measure(texts: pa.Array) -> pa.Array:
         if last - first > WINDOW:
             repeats[i] = repeated_words(raw.split(), found.hashes[first:last])
     others = (np.diff(found.first) - common.sum(axis=1))[:, None]
-    language, script = nearest_language(common, np.diff(found.first)), main_script(data, offsets)
+    language, script = nearest_language(lowered, common, LEAST_COMMON_PERCENT), main_script(data, offsets)
     near = [list(SCRIPTS)[s] if s >= 0 else LANGUAGES[k] if k >= 0 else None for k, s in zip(language, script)]
     lists = lambda rows: pa.FixedSizeListArray.from_arrays(pa.array(rows.ravel()), rows.shape[1]).cast(pa.list_(pa.int64()))
     columns = [np.diff(found.first), per_word[found.first[1:]] - per_word[found.first[:-1]],
