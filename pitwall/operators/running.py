@@ -9,7 +9,9 @@ or more of all results, so that task would hold a tenth of the table.
 entity's rows spread over as many tasks as it has blocks. Per-block totals
 are pre-aggregated map-side, turned into block offsets by a window over the
 much smaller ``(entity, block)`` table, and added back with one equi-join
-whose large side is already partitioned on the join keys.
+whose large side is already partitioned on the join keys. The rows are read
+twice, so a table that takes work to build is best stored by these keys first
+(``pitwall.sources.store.store_bucketed``).
 """
 
 from __future__ import annotations
@@ -41,17 +43,15 @@ def blocked_running_sum(
     """
     keys = list(keys)
     part = keys + [block]
-    # Whole rows are shuffled once, on (entity, block). The block totals take a
-    # second, narrow shuffle: keys and sums only, added up before they travel.
-    spread = df.repartition(*[F.col(c) for c in part])
-
+    # Both branches need rows by (entity, block). Where ``df`` is stored that way,
+    # neither moves them; else whole rows move once, and block totals once more.
     upper = Window.currentRow if inclusive else -1
     within = (
         Window.partitionBy(*part)
         .orderBy(F.col(order))
         .rangeBetween(Window.unboundedPreceding, upper)
     )
-    with_within = spread.withColumn(
+    with_within = df.withColumn(
         "_within_block", F.coalesce(F.sum(F.col(value)).over(within), F.lit(0))
     )
 

@@ -20,12 +20,15 @@ from pitwall.functions.columns import age_in_years, clean_measure, is_missing, p
 from pitwall.operators.running import blocked_running_sum, block_of_integer
 from pitwall.plans.base import racing_job
 from pitwall.sources.schemas import RACING_SCHEMAS
+from pitwall.sources.store import store_bucketed
 from pitwall.sources.tables import RacingTables
 
 DEFAULT_RACE_NAME = "Qaswa Bay Grand Prix"
 FINISHED_STATUS = "Finished"
 RACE_COLUMNS = ["raceId", "year", "round", "circuitId", "name", "date"]
 ENTRY_COLUMNS = RACE_COLUMNS + ["resultId", "driverId", "statusId", "label"]
+#: What the feature tables take from an entry.
+HISTORY_COLUMNS = ["driverId", "raceId", "resultId", "label", "year", "round", "circuitId", "date"]
 # Width of the raceId ranges that split a driver's history in the legacy
 # running count, which is ordered by raceId alone.
 LEGACY_RACE_BLOCK = 4096
@@ -185,18 +188,13 @@ def entry_history(tables: RacingTables, legacy: bool = False) -> DataFrame:
     """
 
     def build() -> DataFrame:
-        base = driver_entries(tables)
-        if legacy:
-            base = base.withColumn("_block", block_of_integer("raceId", LEGACY_RACE_BLOCK))
-            out = blocked_running_sum(
-                base, ["driverId"], "_block", "raceId", "label", "acc_finished", inclusive=True
-            )
-        else:
-            base = base.withColumn("_block", F.col("date"))
-            out = blocked_running_sum(
-                base, ["driverId"], "_block", "raceId", "label", "acc_finished", inclusive=False
-            )
-        return out.drop("_block")
+        block = block_of_integer("raceId", LEGACY_RACE_BLOCK) if legacy else F.col("date")
+        base = driver_entries(tables).select(*HISTORY_COLUMNS, block.alias("_block"))
+        # De-duplicating results and joining races happens once, on the way to storage.
+        base = store_bucketed(base, ["driverId", "_block"], "entry-history")
+        return blocked_running_sum(
+            base, ["driverId"], "_block", "raceId", "label", "acc_finished", inclusive=legacy
+        ).drop("_block")
 
     return tables.memo(("entry_history", legacy), build)
 

@@ -87,6 +87,27 @@ def write_marker(spark: SparkSession, path: str) -> None:
     stream.close()
 
 
+def store_bucketed(df: DataFrame, keys: list[str], label: str) -> DataFrame:
+    """Store ``df`` partitioned by ``keys`` and read it back.
+
+    Spark knows how the rows are laid out, so windows, groupings and joins on
+    ``keys`` read them in place: the rows are shuffled once, while they are
+    written. Bucket layouts are kept in the session's catalog; the entry is
+    only needed to read the table and is taken out again, the files stay.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    run = new_run_id()
+    name = f"pitwall_{run.replace('-', '_')}"
+    # One task per bucket, so each bucket is one file.
+    writer = df.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+    writer.option("path", f"{work_root(spark)}/{label}/v={run}").saveAsTable(name)
+    table = spark.table(name)
+    table.schema  # resolves the table before its entry goes
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 class TableStore:
     """Named Parquet tables and MLlib models below one folder, versioned.
 
