@@ -7,6 +7,16 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.storage import stored
 
+#: The links of an id are dealt to this many tasks, since one id may be linked to a large part of all others.
+SHARES = 8
+
+
+def _with_least(links: DataFrame, least: DataFrame) -> DataFrame:
+    """``links`` with the smallest id ``m`` that their end ``a`` knows."""
+    dealt = links.withColumn("share", F.pmod(F.xxhash64("b"), F.lit(SHARES)))
+    copies = least.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SHARES - 1).cast("long"))))
+    return dealt.join(copies, ["a", "share"]).drop("share")
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component`` (smallest id reachable) of every id in ``links`` (``a``, ``b``).
@@ -22,10 +32,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p")).select("p.*")
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        outward = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        outward = _with_least(both.where("b > a"), least).select(F.col("b").alias("a"), F.col("m").alias("b"))
         outward = outward.where("a <> b").distinct()
         least = outward.groupBy("a").agg(F.min("b").alias("m"))
-        inward = outward.join(least, "a").select(F.explode(F.array(
+        inward = _with_least(outward, least).select(F.explode(F.array(
             F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("p"))
         links = stored(inward.select("p.*").where("a <> b").distinct(), "links")
         state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()

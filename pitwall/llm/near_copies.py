@@ -13,10 +13,12 @@ all sets that met them also meet others on their rarest word runs: two sets that
 share 75% of their runs share one of the rarest quarter, whatever they have in common
 with the rest.
 
-What remains falls into small clusters. Within each, documents are compared on
-their full sets. A large cluster is cut into blocks, and each pair of blocks is
-one piece of work, so no task ever holds the whole cluster; it returns no more
-links than it takes to connect the documents it saw.
+What remains falls into clusters. Within each, documents are compared on their
+full sets. A large cluster is cut into blocks, so no task ever holds all of it. Each
+block is compared in itself and with the cluster's first document, which connects
+most pages made from one template. Only documents outside the largest group that
+emerges meet the other blocks. A task returns no more links than it takes to
+connect the documents it saw.
 """
 
 from __future__ import annotations
@@ -39,7 +41,8 @@ ZERO_BITS, EXTRA_BITS = 6, 10
 #: Documents pass on to the full comparison from this estimated similarity on,
 #: five standard errors below the one asked for.
 LEAST_ESTIMATE = 0.55
-BLOCK = 400
+#: Texts, and word runs, that are compared as one block.
+BLOCK, BLOCK_RUNS = 400, 1 << 20
 #: Word runs are ranked by how often their bucket occurs. Any ranking finds every pair; a good one meets few others.
 BUCKET_BITS = 21
 #: Up to this many sets with a rare run in common are paired one by one; more go into one cluster as they are.
@@ -230,6 +233,54 @@ def _pairs_on_rare_runs(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pairs.select("a", "b").distinct(), many.select(F.col("low").alias("a"), F.col("id").alias("b")).distinct()
 
 
+def _blocks_for(rows, runs):
+    """How many blocks hold this many rows and word runs."""
+    return F.ceil(F.greatest(rows / BLOCK, runs / BLOCK_RUNS)).cast("int")
+
+
+def _links_at_work(rows: DataFrame, work: DataFrame) -> DataFrame:
+    """Links found by comparing the texts of each piece of ``work`` (``id``, ``n`` word runs, ``piece``)."""
+    work = stored_side(work.select("id", "n", F.xxhash64("piece").alias("work")), "near-work")
+    count, runs = work.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
+    tasks = 1 + max(count // (2 * BLOCK), runs // (2 * BLOCK_RUNS))
+    return stored(rows.join(work.drop("n"), "id").withColumn("task", F.pmod("work", F.lit(tasks))).groupBy("task").applyInArrow(
+        _compare, "a long, b long"), "near-links")
+
+
+def _links_in_clusters(rows: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Links that connect all similar texts of each cluster (``component``, ``id``, ``n`` word runs)."""
+    count = lambda condition: (F.count_if(condition), F.sum(F.when(condition, F.col("n")).otherwise(0)))
+    own = lambda blocks: F.pmod(F.xxhash64("id"), F.col(blocks)).cast("int")
+    upto = lambda blocks: F.sequence(F.lit(0), F.col(blocks) - 1)
+
+    # Each block is compared in itself and with the cluster's first text.
+    sizes = clusters.groupBy("component").agg(_blocks_for(*count(F.lit(True))).alias("blocks"))
+    sized = clusters.join(sizes, "component")
+    first = F.col("id") == F.col("component")
+    work = sized.withColumn("block", F.explode(F.when(first, upto("blocks")).otherwise(F.array(own("blocks")))))
+    links = _links_at_work(rows, work.withColumn("piece", F.struct("component", "block")))
+    large = sized.where("blocks > 1").drop("blocks")
+    if large.isEmpty():
+        return links
+
+    # Most texts of a large cluster are now in one group. Only the others can have links left to find.
+    groups = connected_components(links).select("id", F.col("component").alias("group"))
+    grouped = stored(large.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id")), "near-groups")
+    main = grouped.groupBy("component", "group").agg(F.count(F.lit(1)).alias("size")).groupBy("component").agg(
+        F.max_by("group", F.struct("size", "group")).alias("main"))
+    parted = grouped.join(main, "component").withColumn("other", F.col("group") != F.col("main"))
+    parts = parted.groupBy("component").agg(
+        _blocks_for(*count(F.col("other"))).alias("others"), _blocks_for(*count(~F.col("other"))).alias("mains")).where("others > 0")
+    piece = lambda kind, i, j: F.struct(F.lit(kind).alias("kind"), F.col("component"), i.alias("i"), j.alias("j"))
+    with_main = F.transform(upto("mains"), lambda k: piece("main", own("others"), k))
+    with_others = F.transform(F.filter(upto("others"), lambda k: k != own("others")), lambda k: piece(
+        "others", F.least(own("others"), k), F.greatest(own("others"), k)))
+    from_main = F.transform(upto("others"), lambda k: piece("main", k, own("mains")))
+    work = parted.join(parts, "component").select("id", "n", F.explode(
+        F.when(F.col("other"), F.concat(with_main, with_others)).otherwise(from_main)).alias("piece"))
+    return links.unionByName(_links_at_work(rows, work))
+
+
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document with the group of near-duplicates it belongs to.
 
@@ -257,18 +308,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     likely = judged.unionByName(judge(pairs)).where("near").select("a", "b").unionByName(links)
     clusters = stored(connected_components(likely), "near-clusters")
 
-    blocks = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    work = clusters.join(blocks, "component").select("id", F.explode(F.transform(
-        F.sequence(F.lit(0), F.greatest(F.col("blocks") - 2, F.lit(0))),
-        # With its own block set aside, a document meets every other block once.
-        lambda k: F.when(F.col("blocks") == 1, F.struct("component", F.lit(0).alias("i"), F.lit(0).alias("j"))).otherwise(
-            F.struct("component", F.least(own, k + F.when(k >= own, 1).otherwise(0)).alias("i"),
-                     F.greatest(own, k + F.when(k >= own, 1).otherwise(0)).alias("j"))))).alias("work"))
-    work = stored_side(work.withColumn("work", F.xxhash64("work.component", "work.i", "work.j")), "near-work")
-    tasks = max(1, work.count() // (2 * BLOCK))
-    links = rows.join(work, "id").withColumn("task", F.pmod("work", F.lit(tasks))).groupBy("task").applyInArrow(
-        _compare, "a long, b long")
+    links = _links_in_clusters(rows, clusters.join(sets.groupBy("id").agg(F.sum("n_shingles").alias("n")), "id"))
     # Different texts under one id belong together, also where another id stands for one of them.
     several = usable.groupBy("id").agg(F.min(F.xxhash64("digest")).alias("low"), F.max(F.xxhash64("digest")).alias("high")).where("low < high")
     one_id = usable.join(several, "id").select(F.col("id").alias("a"), "digest").join(sets.select("digest", F.col("id").alias("b")), "digest")

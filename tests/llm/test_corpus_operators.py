@@ -167,6 +167,36 @@ def test_large_clusters_are_compared_in_blocks(spark, monkeypatch):
     assert [r.component_id for r in sorted(rows)] == similar_groups(texts)[1]
 
 
+def test_texts_outside_the_main_group_of_a_cluster_meet_all_others(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK", 6)
+    rng = random.Random(14)
+    texts = []
+    for copies in (40, 9, 9, 1, 1, 1):
+        origin = sentence(rng, 60, 10**6).split()
+        for _ in range(copies):
+            origin[rng.randrange(60)] = f"n{rng.randrange(10**6)}"
+            texts.append(" ".join(origin))
+    rng.shuffle(texts)
+    sizes, groups = similar_groups(texts)
+    cluster = spark.createDataFrame([(0, k, n) for k, n in enumerate(sizes)], "component long, id long, n long")
+    links = near_copies._links_in_clusters(documents(spark, texts).select(F.col("doc_id").alias("id"), "text"), cluster)
+    found = {r.id: r.component for r in near_copies.connected_components(links).collect()}
+    assert [found.get(k, k) for k in range(len(texts))] == groups
+
+
+def test_work_grows_with_the_texts_and_not_with_their_pairs(spark, monkeypatch):
+    work = []
+    compare = near_copies._links_at_work
+    monkeypatch.setattr(near_copies, "_links_at_work", lambda rows, pieces: work.append(pieces.count()) or compare(rows, pieces))
+    rng = random.Random(15)
+    passage, template = sentence(rng, 30, 10**6), sentence(rng, 60, 10**6)
+    unlike = [f"{passage} {sentence(rng, 30, 10**6)}" for _ in range(20_000)]
+    pages = [f"{template} page {k}" for k in range(4_000)]
+    found = {r.doc_id: r.component_id for r in near_copies.near_copies(documents(spark, unlike + pages)).collect()}
+    assert all(found[k] == min(k, len(unlike)) for k in range(len(found)))
+    assert sum(work) < 1.1 * len(pages)
+
+
 def test_register_estimate_is_close_to_the_similarity():
     rng = np.random.default_rng(5)
     runs = rng.integers(0, 2**63, 3000, dtype=np.uint64)
