@@ -45,6 +45,8 @@ LEAST_ESTIMATE = 0.55
 BLOCK, BLOCK_RUNS = 400, 1 << 20
 #: Word runs are ranked by how often their bucket occurs. Any ranking finds every pair; a good one meets few others.
 BUCKET_BITS = 21
+#: Counts of buckets reach the tasks as one byte each, put together for this many neighbouring buckets at a time.
+LEVELS_TOGETHER = 1 << 15
 #: Up to this many sets with a rare run in common are paired one by one; more go into one cluster as they are.
 MOST_PAIRED = 50
 #: Registers that fall together blur the estimate of sets this small, so it is not used for them.
@@ -195,6 +197,24 @@ def _count_buckets(batches):
     yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], names=["bucket", "n"])
 
 
+def _levels(table: pa.Table) -> pa.Table:
+    """For one range of buckets a byte each, which grows with the logarithm of the bucket's count."""
+    buckets, counts = (table.column(c).to_numpy() for c in ("bucket", "n"))
+    levels = np.zeros(LEVELS_TOGETHER, dtype=np.uint8)
+    levels[buckets % LEVELS_TOGETHER] = np.minimum(8 * np.log2(counts), 255)
+    return pa.table({"first": pa.array([buckets[0] // LEVELS_TOGETHER * LEVELS_TOGETHER], pa.int32()), "levels": [levels.tobytes()]})
+
+
+def bucket_levels(texts: DataFrame) -> np.ndarray:
+    """How common each bucket of word runs is. The driver receives two megabytes at the most, for any number of texts."""
+    counts = texts.select("text").mapInArrow(_count_buckets, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    together = counts.groupBy(F.floor(F.col("bucket") / LEVELS_TOGETHER).alias("part")).applyInArrow(_levels, "first int, levels binary")
+    levels = np.zeros(1 << BUCKET_BITS, dtype=np.uint8)
+    for row in together.collect():
+        levels[row["first"]: row["first"] + LEVELS_TOGETHER] = np.frombuffer(row["levels"], dtype=np.uint8)
+    return levels
+
+
 def rarest_runs(runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The runs of a set of which any set that shares ``PERCENT`` of its runs has at least one among its own rarest."""
     most = len(runs) - -(-PERCENT * len(runs) // 100) + 1
@@ -221,10 +241,7 @@ def _doubtful(judged: DataFrame) -> DataFrame:
 
 def _pairs_on_rare_runs(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pairs of texts that share one of their rarest runs, and links that join those with a run too many share."""
-    table = texts.select("text").mapInArrow(_count_buckets, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(1 << BUCKET_BITS, dtype=np.uint32)
-    counts[table.column("bucket").to_numpy()] = np.minimum(table.column("n").to_numpy(), np.iinfo(np.uint32).max)
-    keyed = texts.mapInArrow(_rarest(counts), "id long, run long")
+    keyed = texts.mapInArrow(_rarest(bucket_levels(texts)), "id long, run long")
     groups = keyed.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("low")).where("n > 1")
     shared = stored(keyed.join(groups, "run"), "near-rare-runs")
     few = shared.where(F.col("n") <= MOST_PAIRED)

@@ -471,6 +471,14 @@ def test_toxicity_finds_insults_wherever_they_stand(spark):
     assert toxicity.fit(["a b"], [0]) is None and toxicity.drop_toxic(docs, None).count() == docs.count()
 
 
+def test_counts_of_word_runs_reach_the_driver_as_one_byte_each(spark):
+    common, rare = "one two three four five", "six seven eight nine ten"
+    levels = near_copies.bucket_levels(documents(spark, [common] * 40 + [rare] * 3 + ["", None]))
+    bucket = lambda text: words.mix(near_copies.word_runs(pa.array([text]))[0])[0] >> np.uint64(64 - near_copies.BUCKET_BITS)
+    assert levels.nbytes == 1 << near_copies.BUCKET_BITS
+    assert levels[bucket(common)] > levels[bucket(rare)] > 0 and np.count_nonzero(levels) == 2
+
+
 def test_held_out_rows_follow_the_checksum_of_the_id(spark):
     import zlib
 
