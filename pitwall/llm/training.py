@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.storage import stored_side
+
 
 def held_out(id_col: str, parts: int, part: int) -> Column:
     """Whether a row is kept from learning, by the checksum of its id as text. A null id is not."""
@@ -18,12 +19,9 @@ def bounded_sample(labels: DataFrame, id_col: str, most: int) -> DataFrame:
     return labels.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(id_col)), F.lit(1_000_000)) < int(share * 1_000_000))
 
 
-def labelled_texts(
-    docs: DataFrame, labels: DataFrame, label_col: str, id_col: str, text_col: str, most: int
-) -> pd.DataFrame:
-    """``text`` and ``label`` of a bounded sample of labelled documents."""
+def labelled_texts(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str, text_col: str) -> DataFrame:
+    """``id``, ``text`` and ``label`` of all labelled documents."""
     usable = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
-    chosen = bounded_sample(usable.select(id_col, F.col(label_col).alias("_label")), id_col, most)
+    chosen = stored_side(usable.select(id_col, F.col(label_col).alias("_label")), "labels")
     texts = docs.select(F.col(id_col), F.col(text_col).alias("text")).where("text is not null")
-    rows = texts.join(F.broadcast(chosen), id_col).select(F.col(id_col).alias("id"), "text", F.col("_label").alias("label"))
-    return rows.toPandas().sort_values("id", kind="stable").reset_index(drop=True)
+    return texts.join(chosen, id_col).select(F.col(id_col).alias("id"), "text", F.col("_label").alias("label"))

@@ -471,6 +471,18 @@ def test_toxicity_finds_insults_wherever_they_stand(spark):
     assert toxicity.fit(["a b"], [0]) is None and toxicity.drop_toxic(docs, None).count() == docs.count()
 
 
+def test_toxicity_learns_from_every_labelled_document(spark):
+    # "zonk" is a made-up insult. Eight documents share each of the words "own0", "own1" and so on.
+    count = 12_000
+    docs = spark.range(count).select(F.col("id").alias("doc_id"), F.concat(
+        F.lit("own"), F.floor(F.col("id") / 8), F.when(F.col("id") % 6 == 0, " said zonk to all").otherwise(" said hello to all")).alias("text"))
+    model = toxicity.train(docs, docs.select("doc_id", (F.col("doc_id") % 6 == 0).cast("int").alias("toxic")))
+    own = toxicity._words(pa.array([f"own{k}" for k in range(count // 8)]))[0]
+    assert (model.rows(own) == len(model.known)).sum() < 10
+    scores = model.scores(pa.array(["she said zonk to all", "she said hello to all", "", None]))
+    assert scores[0] >= toxicity.THRESHOLD > scores[1] and list(scores[2:]) == [0, 0]
+
+
 def test_counts_of_word_runs_reach_the_driver_as_one_byte_each(spark):
     common, rare = "one two three four five", "six seven eight nine ten"
     levels = near_copies.bucket_levels(documents(spark, [common] * 40 + [rare] * 3 + ["", None]))
