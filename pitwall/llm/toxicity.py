@@ -291,7 +291,8 @@ def fit_in_shares(rows: DataFrame, shares: int, seed: int = 5) -> ToxicityModel
     model = _start(*[known[c].to_numpy() for c in ("word", "seen", "bad")], share, np.random.default_rng(seed))
     model.unused_bits = unused
 
-    dealt = learn.select("id", "toxic", "words", F.pmod(F.xxhash64("id"), F.lit(shares)).alias("share")).repartition(shares, "share")
+    number = F.pmod(F.xxhash64("id"), F.lit(shares)).cast("int").alias("share")
+    dealt = learn.select("id", "toxic", "words", number).repartitionById(shares, "share")
     values = [f"v{k}" for k in range(DIMENSIONS)]
     trained = dealt.groupBy("share").applyInArrow(_train_share(model, seed), ", ".join(["row long", *[f"{v} double" for v in values]]))
     # A word's embedding is averaged over the shares that hold it.

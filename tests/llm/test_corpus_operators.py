@@ -483,6 +483,18 @@ def test_toxicity_learns_from_every_labelled_document(spark):
     assert scores[0] >= toxicity.THRESHOLD > scores[1] and list(scores[2:]) == [0, 0]
 
 
+def test_toxicity_bounds_the_words_it_knows(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SHARE_DOCUMENTS", 400)
+    monkeypatch.setattr(toxicity, "WORD_BITS", 8)
+    # "zonk" is a made-up insult. Each of the words "own0", "own1" and so on stands in two documents.
+    docs = spark.range(2400).select(F.col("id").alias("doc_id"), F.concat(
+        F.lit("own"), F.col("id") % 1200, F.when(F.col("id") % 6 == 0, " said zonk to all").otherwise(" said hello to all")).alias("text"))
+    model = toxicity.train(docs, docs.select("doc_id", (F.col("doc_id") % 6 == 0).cast("int").alias("toxic")))
+    assert model.unused_bits == toxicity.HASH_BITS - 8 and len(model.known) <= 1 << 8
+    scores = model.scores(pa.array(["she said zonk to all", "she said hello to all"]))
+    assert scores[0] >= toxicity.THRESHOLD > scores[1]
+
+
 def test_counts_of_word_runs_reach_the_driver_as_one_byte_each(spark):
     common, rare = "one two three four five", "six seven eight nine ten"
     levels = near_copies.bucket_levels(documents(spark, [common] * 40 + [rare] * 3 + ["", None]))
