@@ -16,7 +16,7 @@ from pitwall.functions.columns import is_lap_time_text, lap_time_ms
 from pitwall.plans.base import racing_job
 from pitwall.plans.entries import driver_entries, with_entries
 from pitwall.plans.features import PIT_STOP_TOTALS_SQL, distinct_stops, stop_totals
-from pitwall.sources.tables import RacingTables
+from pitwall.sources.tables import RacingTables, dealt
 
 LAP_KEY = ["raceId", "driverId", "lap"]
 LONG_STOP_MS = 60000
@@ -27,7 +27,7 @@ def distinct_laps(tables: RacingTables) -> DataFrame:
 
     def build() -> DataFrame:
         # Rows equal in (raceId, driverId, lap) are copies.
-        return tables.lap_times.repartition("raceId").dropDuplicates(LAP_KEY)
+        return dealt(tables.lap_times, "raceId").dropDuplicates(LAP_KEY)
 
     return tables.memo("distinct_laps", build)
 
@@ -100,7 +100,7 @@ def lap_checks(tables: RacingTables) -> DataFrame:
     """One row per stored lap key with its row count and failed checks."""
     # One shuffle of the lap table, by car: it serves both the per-lap
     # grouping and the join with each car's result.
-    per_lap = tables.lap_times.repartition("raceId", "driverId").groupBy(*LAP_KEY).agg(
+    per_lap = dealt(tables.lap_times, "raceId", "driverId").groupBy(*LAP_KEY).agg(
         F.count(F.lit(1)).alias("rows"),
         F.first("milliseconds").alias("milliseconds"),
         F.first("time").alias("time"),
