@@ -109,13 +109,18 @@ def stream_lap_progress(
     processing_time: str | None = None,
     files_per_batch: int = 1,
 ) -> DataFrame:
-    """Follow each car: distinct laps, last lap, and time over timed laps."""
-    laps = read_stream(spark, "lap_times", source, files_per_batch).dropDuplicates(["raceId", "driverId", "lap"])
-    progress = laps.groupBy("raceId", "driverId").agg(
-        F.count(F.lit(1)).alias("laps"),
-        F.max("lap").alias("last_lap"),
-        F.sum("milliseconds").alias("total_ms"),
-        F.count("milliseconds").alias("timed_laps"),
+    """Follow each car: distinct laps, last lap, and time over timed laps.
+
+    The state has one row per car, with the laps seen so far, instead of one row per lap."""
+    seen = read_stream(spark, "lap_times", source, files_per_batch).groupBy("raceId", "driverId").agg(
+        F.collect_set(F.struct("lap", "milliseconds")).alias("_laps"))
+    times = F.filter("_laps.milliseconds", lambda ms: ms.isNotNull())
+    progress = seen.select(
+        "raceId", "driverId",
+        F.size(F.array_distinct("_laps.lap")).cast("bigint").alias("laps"),
+        F.array_max("_laps.lap").alias("last_lap"),
+        F.when(F.size(times) > 0, F.aggregate(times, F.lit(0).cast("bigint"), lambda total, ms: total + ms)).alias("total_ms"),
+        F.size(times).cast("bigint").alias("timed_laps"),
     )
     writer = progress.writeStream.outputMode("update").foreachBatch(write_changes(sink)).option(
         "checkpointLocation", checkpoint
