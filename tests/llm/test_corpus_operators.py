@@ -518,3 +518,20 @@ def test_pipeline_stages_keep_the_columns_and_act(spark, sf001):
         docs = stage(spark, docs, sf001)
         assert docs.columns == start.columns
     assert os.environ["TOKENIZER_DIR"] and corpus_pipeline.run(spark, sf001).where("size(piece_ids) > 0").count() > 0
+
+
+def test_only_small_tables_are_sent_to_every_executor(spark, monkeypatch):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    sent = lambda side: "BroadcastHashJoin" in spark.range(9).hint("merge").join(side, "id")._jdf.queryExecution().executedPlan().toString()
+    try:
+        spark.conf.set(limit, "10m")
+        small = storage.stored_side(spark.range(100), "small-side")
+        assert int(spark.conf.get(limit)) == storage.MOST_AUTO_BROADCAST_BYTES
+        spark.conf.set(limit, "-1")
+        monkeypatch.setattr(storage, "MOST_BROADCAST_ROWS", 50)
+        large = storage.stored_side(spark.range(100), "large-side")
+        assert spark.conf.get(limit) == "-1"
+        assert sent(small) and not sent(large)
+    finally:
+        spark.conf.set(limit, before)
