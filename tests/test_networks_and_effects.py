@@ -243,3 +243,15 @@ def test_csv_archive_keeps_every_row_and_refuses_bad_values(spark, odd, tmp_path
     write_csv(spark.createDataFrame([("1", "Finished")], "statusId string, other string"), f"{tmp_path}/short/status_codes.csv")
     with pytest.raises(SchemaMismatch):
         read_table(spark, f"{tmp_path}/short", "status_codes", "csv")
+
+
+def test_regressions_trained_together_have_the_gradients_of_each_alone():
+    rng = np.random.default_rng(3)
+    inputs, labels, parts = rng.normal([2000, 5, 0], [20, 2, 1], (60, 3)), rng.integers(0, 2, 60), rng.integers(0, 4, 60)
+    tried = [(k, (3, 2), rng.normal(size=8), own, inputs.mean(axis=0) + k, np.array([0.05, 0.5, k % 2]))
+             for k, own in enumerate([None, (0, 2), (3,), (9,)])]
+    found = dict(networks.regression_sums(tried, inputs, labels, parts))
+    for key, layers, weights, own, shift, scale in tried:
+        rows = np.isin(parts, own) if own else np.full(60, True)
+        loss, gradient = networks.loss_and_gradient(weights, layers, (inputs[rows] - shift) * scale, labels[rows])
+        assert found[key] == pytest.approx(np.concatenate([[rows.sum(), loss], gradient]), rel=1e-9, abs=1e-9)
