@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pitwall.operators import networks
+from pitwall.operators import models, networks
 from pitwall.operators.effects import two_way_effects
 from pitwall.operators.metrics import roc_auc, roc_auc_by
 from pitwall.plans import archive, backtests, finish_model, laps, outlook, pit_model, strength
@@ -255,3 +255,28 @@ def test_regressions_trained_together_have_the_gradients_of_each_alone():
         rows = np.isin(parts, own) if own else np.full(60, True)
         loss, gradient = networks.loss_and_gradient(weights, layers, (inputs[rows] - shift) * scale, labels[rows])
         assert found[key] == pytest.approx(np.concatenate([[rows.sum(), loss], gradient]), rel=1e-9, abs=1e-9)
+
+
+def test_networks_trained_side_by_side_equal_those_trained_alone(spark):
+    inputs, labels, _ = labelled_points(600)
+    rows = spark.createDataFrame([(x.tolist(), int(y)) for x, y in zip(inputs, labels)], "features array<double>, target long")
+    # Class 7 is unknown in training: its row counts as missed.
+    held_out = rows.limit(9).unionByName(spark.createDataFrame([([0.0, 40.0, 0.0, 0.0], 7)], rows.schema))
+    wanted = [((8,), 3), ((6, 6), 2)]
+    together = models.train_side_by_side(rows, wanted, validation=held_out, iterations_per_step=3)
+    for run, (hidden, steps) in zip(together, wanted):
+        assert [point[0] for point in run.curve] == list(range(1, steps + 1)) and run.model.moves == 3 * steps
+        alone = models.train_network(rows, hidden, steps, validation=held_out, iterations_per_step=3)
+        np.testing.assert_allclose(run.model.weights, alone.model.weights, atol=1e-3)
+        scored = models.network_scores(run, held_out).collect()
+        assert run.curve[-1][2] == pytest.approx(sum(r["predicted_value"] == r["target"] for r in scored) / 10)
+        assert [r["target"] for r in scored if r["true_probability"] is None] == [7]
+
+
+def test_sums_over_blocks_of_rows_equal_those_in_double_precision():
+    inputs, labels, _ = labelled_points(2 * networks.BLOCK_ROWS + 7)
+    inputs, layers = (inputs - inputs.mean(axis=0)) / inputs.std(axis=0), (4, 5, 5, 3)
+    weights = networks.initial_weights(layers, 3)
+    loss, gradient = networks.loss_and_gradient(weights, layers, inputs, labels)
+    found = networks.network_sums(weights, layers, inputs, labels)
+    np.testing.assert_allclose(found, [len(labels), loss, *gradient], rtol=1e-4, atol=1e-2)
