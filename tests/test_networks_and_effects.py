@@ -280,3 +280,10 @@ def test_sums_over_blocks_of_rows_equal_those_in_double_precision():
     loss, gradient = networks.loss_and_gradient(weights, layers, inputs, labels)
     found = networks.network_sums(weights, layers, inputs, labels)
     np.testing.assert_allclose(found, [len(labels), loss, *gradient], rtol=1e-4, atol=1e-2)
+
+
+def test_training_rows_are_dealt_to_all_cores(spark):
+    rows = models.evenly_dealt(spark.range(8000).coalesce(1))
+    shares = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    rows.unpersist()
+    assert sum(shares) == 8000 and len(shares) == spark.sparkContext.defaultParallelism and max(shares) < 1100
